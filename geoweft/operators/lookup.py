@@ -101,19 +101,21 @@ def match_index(
 
     ``keys`` are extra equality keys present on both sides (for example
     ``snapshot_date`` when each probe names its snapshot).  Probe rows are
-    kept one for one, repeats included.
+    kept one for one, repeats included.  A streaming ``probes`` frame is
+    joined directly (stream-static), one micro-batch at a time.
     """
     keys = list(keys)
     p = probes.withColumn("_bucket", F.shiftright(F.col(address), PIECE_BITS))
     small = checked_broadcast(pieces, broadcast_rows)
-    if small is not None:
-        cond = [p[k] == small[k] for k in keys] + [
-            p["_bucket"] == small["_ix_bucket"],
-            p[address] >= small["_ix_lo"],
-            p[address] <= small["_ix_hi"],
+    if small is not None or probes.isStreaming:
+        side = small if small is not None else pieces
+        cond = [p[k] == side[k] for k in keys] + [
+            p["_bucket"] == side["_ix_bucket"],
+            p[address] >= side["_ix_lo"],
+            p[address] <= side["_ix_hi"],
         ]
-        out = p.join(small, cond, "left").drop("_bucket", "_ix_bucket", "_ix_lo", "_ix_hi")
-        return out.drop(*[small[k] for k in keys])
+        out = p.join(side, cond, "left").drop("_bucket", "_ix_bucket", "_ix_lo", "_ix_hi")
+        return out.drop(*[side[k] for k in keys])
     counts = p.filter(F.col(address).isNotNull()).groupBy(*keys, address, "_bucket").count()
     cond = [counts[k] == pieces[k] for k in keys] + [
         counts["_bucket"] == pieces["_ix_bucket"],

@@ -301,10 +301,12 @@ def complement_ranges(covered: DataFrame, group_cols: Sequence[str] = ()) -> Dat
         *group_cols, (F.col("piece_hi") + 1).alias("range_lo"), bend.alias("range_hi")
     )
     groups = covered.select(*group_cols).distinct() if group_cols else None
-    all_buckets = covered.sparkSession.range(0, 1 << (32 - BUCKET_BITS)).withColumnRenamed("id", "bucket")
+    n_buckets = 1 << (32 - BUCKET_BITS)
     if groups is not None:
         # One row per (group, bucket): 2^16 per snapshot, independent of the data size.
-        all_buckets = groups.crossJoin(all_buckets)
+        all_buckets = groups.withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_buckets - 1).cast("bigint"))))
+    else:
+        all_buckets = covered.sparkSession.range(0, n_buckets).withColumnRenamed("id", "bucket")
     used = pieces.select(*group_cols, "bucket").distinct()
     empty = all_buckets.join(used, [*group_cols, "bucket"], "left_anti").select(
         *group_cols, bstart.alias("range_lo"), bend.alias("range_hi")

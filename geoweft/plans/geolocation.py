@@ -18,6 +18,7 @@ from ..functions.timeparts import utc_day, utc_hour
 from ..operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS
 from ..operators.lookup import FOUND, NO_BLOCK, answer_index, geolocate, index_pieces, materialize
 from ..operators.places import complete_dates, first_places, newest_complete_date
+from ..session import work_folder
 from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS, as_date, on_date, read_blocks, read_lookups, read_places
 
 
@@ -200,8 +201,9 @@ def answer_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in NAME_COLUMNS]), {"ignoreNullFields": "false"})
 
 
-def answer_json_export(spark: SparkSession, root: str, target: str, date=None) -> DataFrame:
+def answer_json_export(spark: SparkSession, root: str, target: str | None = None, date=None) -> DataFrame:
     """Write each lookup's answer as JSON lines under ``target`` and return what was written."""
+    target = target or work_folder(spark, "answers_json")
     g = geolocated(spark, root, date)
     out = g.select("request_id", answer_json(g).alias("answer"))
     out.write.mode("overwrite").json(target)

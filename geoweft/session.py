@@ -65,3 +65,28 @@ def work_folder(spark: SparkSession, job: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Python functions run on executors are pickled by reference to their
+    module, so executors need the package; this adds a zip of it to the
+    context, as ``--py-files`` would at submit time.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="geoweft-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "geoweft"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
