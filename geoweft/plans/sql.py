@@ -15,12 +15,29 @@ from ..functions.address import DOTTED_QUAD
 _HERE = Path(__file__).parent / "sql"
 
 
+def _fill(text: str) -> str:
+    return text.replace("{quad}", DOTTED_QUAD.replace("(?:", "("))
+
+
+def lookup_answers_sql(locale: str = "de") -> str:
+    """Every lookup row with its answer columns, as one statement."""
+    return _fill((_HERE / "_lookup_answers.sql").read_text().replace("{locale}", locale))
+
+
 def reference_sql(name: str) -> str:
-    """The reference statement of job ``name`` with the grammar filled in."""
+    """The reference statement of job ``name``, with shared parts filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    quad = DOTTED_QUAD.replace("(?:", "(")
-    return text.replace("{quad}", quad)
+    if "{answers}" in text:
+        text = text.replace("{answers}", _strip_comments(lookup_answers_sql("de")))
+    if "{answers_en}" in text:
+        text = text.replace("{answers_en}", _strip_comments(lookup_answers_sql("en")))
+    return _fill(text)
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Names of the jobs that have a reference statement."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
