@@ -122,7 +122,7 @@ def maximal_runs(
         span = F.lit(1 << (32 - prev_bits)).cast("bigint")
         edge = current.filter((F.pmod(F.col("lo"), span) == 0) | (F.pmod(F.col("hi") + 1, span) == 0))
         # Bounded: two edge runs per group of the previous level at most.
-        level = materialize(_merge_level(edge, group_cols, keys, bits).select(*group_cols, "lo", "new_lo", "new_hi", *keys))
+        level = _merge_level(edge, group_cols, keys, bits).select(*group_cols, "lo", "new_lo", "new_hi", *keys)
         moved = F.broadcast(
             level.select(*group_cols, F.col("lo").alias("_old_lo"), F.col("new_lo").alias("_lo2"), F.col("new_hi").alias("_hi2"))
         )
@@ -227,7 +227,7 @@ def winner_intervals(blocks: DataFrame, group_cols: Sequence[str] = ("snapshot_d
         .filter(F.col("_next").isNotNull())
         .select(*group_cols, "bucket", F.col("p").alias("range_lo"), (F.col("_next") - 1).alias("range_hi"))
     )
-    lengths = [n for n in range(BUCKET_BITS + 1, 33)]
+    lengths = [n for n in prefix_lengths(fine)] or [32]
     fine_hits = containing_ranges(
         intervals.withColumn("_start", F.col("range_lo")),
         fine.select(*group_cols, "range_lo", "prefix_len", F.col("w").alias("cand")),

@@ -28,8 +28,9 @@ from ..operators.ranges import (
     prefix_lengths,
     split_by_bucket,
 )
+from ..operators.store import file_signature, reuse
 from ..session import work_folder
-from ..sources.tables import DEFAULT_LOCALE, on_date, read_blocks, read_lookups, read_places
+from ..sources.tables import BLOCKS, DEFAULT_LOCALE, on_date, read_blocks, read_lookups, read_places, table_path
 from .common import date_or_newest
 from .geolocation import geolocated
 
@@ -37,9 +38,13 @@ INDEX_COLUMNS = ["range_lo", "range_hi", "block_ord", "network", "geoname_id", "
 
 
 def snapshot_index(spark: SparkSession, root: str, date) -> DataFrame:
-    """Block index runs of one date: ``range_lo, range_hi, w``."""
-    b = on_date(read_blocks(spark, root), date)
-    return materialize(build_block_index(b, ["snapshot_date"]).drop("snapshot_date"))
+    """Block index runs of one date: ``range_lo, range_hi, w`` (built once per session and input)."""
+
+    def build() -> DataFrame:
+        b = on_date(read_blocks(spark, root), date)
+        return materialize(build_block_index(b, ["snapshot_date"]).drop("snapshot_date"))
+
+    return reuse(spark, ("index", file_signature(table_path(root, BLOCKS)), date), build)
 
 
 def publish_block_index(blocks: DataFrame, target: str) -> DataFrame:
@@ -49,8 +54,8 @@ def publish_block_index(blocks: DataFrame, target: str) -> DataFrame:
     """
     idx = flatten_index(build_block_index(blocks, ["snapshot_date"]))
     (
-        idx.repartition("snapshot_date")
-        .sortWithinPartitions("range_lo")
+        idx.repartitionByRange("snapshot_date", "range_lo")
+        .sortWithinPartitions("snapshot_date", "range_lo")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

@@ -18,8 +18,9 @@ from ..functions.timeparts import utc_day, utc_hour
 from ..operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS
 from ..operators.lookup import FOUND, NO_BLOCK, answer_index, geolocate, index_pieces, materialize
 from ..operators.places import complete_dates, first_places, newest_complete_date
+from ..operators.store import file_signature, reuse
 from ..session import work_folder
-from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS, as_date, on_date, read_blocks, read_lookups, read_places
+from ..sources.tables import BLOCKS, DEFAULT_LOCALE, NAME_COLUMNS, PLACES, as_date, on_date, read_blocks, read_lookups, read_places, table_path
 
 
 @dataclass
@@ -54,6 +55,12 @@ def snapshot_pieces(
     return materialize(index_pieces(idx, ["snapshot_date"]).drop("snapshot_date"))
 
 
+def stored_pieces(spark: SparkSession, root: str, date, locale: str = DEFAULT_LOCALE, tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
+    """The answer-index pieces of a date, built once per session and input."""
+    key = ("pieces", file_signature(table_path(root, BLOCKS)), file_signature(table_path(root, PLACES)), date, locale, tuning.broadcast_rows, tuning.hot_key_rows)
+    return reuse(spark, key, lambda: snapshot_pieces(read_blocks(spark, root), read_places(spark, root), date, locale, tuning))
+
+
 def geolocated(
     spark: SparkSession,
     root: str,
@@ -65,7 +72,7 @@ def geolocated(
     """Every lookup row with its parsed ``address`` and answer columns."""
     blocks, places = read_blocks(spark, root), read_places(spark, root)
     d = resolve_date(blocks, places, date, locale)
-    pieces = snapshot_pieces(blocks, places, d, locale, tuning)
+    pieces = stored_pieces(spark, root, d, locale, tuning)
     probes = add_address_column(lookups if lookups is not None else read_lookups(spark, root))
     return geolocate(probes, pieces, broadcast_rows=tuning.broadcast_rows, hot_key_rows=tuning.hot_key_rows)
 
