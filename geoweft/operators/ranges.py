@@ -121,15 +121,20 @@ def maximal_runs(
     for bits in (8, 0):
         span = F.lit(1 << (32 - prev_bits)).cast("bigint")
         edge = current.filter((F.pmod(F.col("lo"), span) == 0) | (F.pmod(F.col("hi") + 1, span) == 0))
-        # Bounded: two edge runs per group of the previous level at most.
         level = _merge_level(edge, group_cols, keys, bits).select(*group_cols, "lo", "new_lo", "new_hi", *keys)
-        moved = F.broadcast(
-            level.select(*group_cols, F.col("lo").alias("_old_lo"), F.col("new_lo").alias("_lo2"), F.col("new_hi").alias("_hi2"))
+        moved = level.select(
+            *[F.col(c).alias(f"_m_{c}") for c in group_cols],
+            F.col("lo").alias("_old_lo"),
+            F.col("new_lo").alias("_lo2"),
+            F.col("new_hi").alias("_hi2"),
         )
+        if not group_cols:
+            # One group: at most two edge runs per /16 bucket, 2^17 rows whatever the data size.
+            moved = F.broadcast(moved)
         mapping = (
-            mapping.join(moved, [*[mapping[c] == moved[c] for c in group_cols], mapping["run_lo"] == moved["_old_lo"]], "left")
+            mapping.join(moved, [*[F.col(c) == F.col(f"_m_{c}") for c in group_cols], F.col("run_lo") == F.col("_old_lo")], "left")
             .select(
-                *[mapping[c] for c in group_cols],
+                *group_cols,
                 "_row_lo",
                 "lo",
                 F.coalesce("_lo2", "run_lo").alias("run_lo"),

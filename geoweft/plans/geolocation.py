@@ -165,7 +165,7 @@ def channel_continent_breakdown(spark: SparkSession, root: str, date=None) -> Da
     f = _found(spark, root, date)
     per = f.groupBy("channel", "continent_name").agg(F.countDistinct("request_id").alias("requests"))
     totals = f.groupBy(F.col("channel").alias("_channel")).agg(F.countDistinct("request_id").alias("_channel_requests"))
-    joined = per.join(F.broadcast(totals), F.col("channel").eqNullSafe(F.col("_channel")), "inner")
+    joined = per.join(totals, F.col("channel").eqNullSafe(F.col("_channel")), "inner")
     return joined.select(
         "channel", "continent_name", "requests", (F.col("requests") / F.col("_channel_requests")).alias("share")
     )

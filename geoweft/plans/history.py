@@ -186,8 +186,8 @@ def apply_place_snapshot(current: DataFrame, snapshot: DataFrame, date: dt.date)
     """
     reps = place_representatives(snapshot).select("geoname_id", "locale_code", *NAME_COLUMNS)
     locales = snapshot.select("locale_code").distinct()
-    touched = current.join(F.broadcast(locales), "locale_code", "left_semi")
-    untouched = current.join(F.broadcast(locales), "locale_code", "left_anti")
+    touched = current.join(locales, "locale_code", "left_semi")
+    untouched = current.join(locales, "locale_code", "left_anti")
     old = touched.select(
         "geoname_id", "locale_code", *[F.col(c).alias(f"{c}_old") for c in NAME_COLUMNS], "first_seen", "last_changed"
     )

@@ -119,3 +119,16 @@ def test_cidr_cover_is_minimal_and_exact(spark, lo, hi):
     )
     assert got == expected
     assert F is not None
+
+
+def test_index_of_several_snapshots_at_once(spark):
+    """Snapshots are resolved independently when built together."""
+    a, b = random_blocks(5), random_blocks(6)
+    d2 = dt.date(2026, 12, 2)
+    rows = a + [(o, d2, *rest) for o, _d, *rest in b]
+    got = build_block_index(spark.createDataFrame(rows, SCHEMA)).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r.snapshot_date, []).append((r.range_lo, r.range_hi, r.w.ord))
+    assert sorted(per[D]) == brute_runs(a)
+    assert sorted(per[d2]) == brute_runs(b)
