@@ -382,5 +382,16 @@ def raw_day_folder(raw_root: str, dataset: str, date) -> str:
     return day_folder(raw_root, dataset, date)
 
 
+def main(argv: list[str] | None = None) -> int:
+    """``refresh ...`` runs the daily refresh; ``clean blocks|places ...`` runs a cleaning job."""
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "refresh":
+        return refresh_main(argv[1:])
+    if argv and argv[0] == "clean":
+        return clean_job_main(argv[1:])
+    print("usage: refresh --date D --archives DIR --raw-root DIR --curated-root DIR | clean blocks|places --year Y --month M --day D --source-root DIR --target T", file=sys.stderr)
+    return 2
+
+
 if __name__ == "__main__":
-    sys.exit(refresh_main() if len(sys.argv) > 1 and sys.argv[1].startswith("--date") else clean_job_main())
+    sys.exit(main())
