@@ -190,8 +190,12 @@ def overlapping_block_pairs(spark: SparkSession, root: str, date=None) -> DataFr
     outer = b.select("range_lo", "prefix_len", F.col("ord").alias("_outer_ord"), F.col("network").alias("_outer_net"))
     lengths = prefix_lengths(b)
     pairs = containing_ranges(inner, outer, "_inner_lo", [], lengths).filter(F.col("_outer_ord") != F.col("_inner_ord"))
-    # Equal ranges are found from both sides; keep each unordered pair once.
-    pairs = pairs.filter((F.col("prefix_len") < F.col("_inner_len")) | (F.col("_outer_ord") < F.col("_inner_ord")))
+    # Only ranges at most as long as the inner one contain it; equal ranges are
+    # found from both sides, so each unordered pair is kept once.
+    pairs = pairs.filter(
+        (F.col("prefix_len") < F.col("_inner_len"))
+        | ((F.col("prefix_len") == F.col("_inner_len")) & (F.col("_outer_ord") < F.col("_inner_ord")))
+    )
     same = F.col("prefix_len") == F.col("_inner_len")
     outer_first = F.col("_outer_ord") < F.col("_inner_ord")
     return pairs.select(

@@ -104,11 +104,14 @@ def _first_delivery(key, batches, state):
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
     if state.exists:
         return
-    order = ["ingest_time", "event_time", "ip", "channel", "user_agent"]
-    first = rows.sort_values(order, na_position="first", kind="stable").head(1)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        order = ["ingest_time", "event_time", "ip", "channel", "user_agent"]
+        rows = rows.sort_values(order, na_position="first", kind="stable")
+    first = rows.head(1)
     arrived = pd.Timestamp(first["ingest_time"].iloc[0])
     arrived_ms = int(arrived.value // 1_000_000)
     state.update((arrived_ms,))
