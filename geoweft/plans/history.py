@@ -19,8 +19,9 @@ from ..functions.geo import haversine_km
 from ..operators.lookup import NO_SNAPSHOT, NOT_FOUND, answer_index, geolocate, index_pieces
 from ..operators.places import complete_dates, first_places
 from ..operators.ranges import materialize, parse_blocks
+from ..operators.store import file_signature, reuse
 from ..session import work_folder
-from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS, as_date, on_date, read_blocks, read_lookups, read_places
+from ..sources.tables import BLOCKS, DEFAULT_LOCALE, NAME_COLUMNS, PLACES, as_date, on_date, read_blocks, read_lookups, read_places, table_path
 from ..functions.timeparts import utc_day
 from .common import two_newest
 
@@ -308,7 +309,8 @@ def geolocate_point_in_time(spark: SparkSession, root: str, locale: str = DEFAUL
     mapping = [(day, max((d for d in dates if d <= day), default=None)) for day in days]
     day_map = F.broadcast(spark.createDataFrame(mapping, "_day date, snapshot_date date"))
     probes = lookups.join(day_map, "_day", "left").drop("_day")
-    pieces = pieces_for_dates(blocks, places, dates, locale)
+    key = ("pieces_for_dates", file_signature(table_path(root, BLOCKS)), file_signature(table_path(root, PLACES)), tuple(dates), locale)
+    pieces = reuse(spark, key, lambda: pieces_for_dates(blocks, places, dates, locale))
     g = geolocate(probes, pieces, ["snapshot_date"])
     no_snap = F.col("snapshot_date").isNull()
     return g.select(

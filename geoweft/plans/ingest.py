@@ -7,8 +7,8 @@ partitioned by snapshot date together with the block lookup index.  A date
 is published only when every archive of that date has both members; its
 completion marker is written last, so readers never see half a date.
 
-The two cleaning jobs keep the original command-line shape (year, month,
-day, source root, target, format): read one landed day, keep the needed
+The two cleaning jobs take the command-line arguments year, month,
+day, source root, target and format: they read one landed day, keep the needed
 columns, print a 20-row preview and overwrite the served table.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) of what some jobs return.
 
 Each statement reads the tables as views named ``ip_blocks``, ``geo_places``
 and ``ip_lookups`` and uses plain range joins, sharing no strategy with the
@@ -24,8 +24,8 @@ def lookup_answers_sql(locale: str = "de") -> str:
     return _fill((_HERE / "_lookup_answers.sql").read_text().replace("{locale}", locale))
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of job ``name``, with shared parts filled in."""
+def expected_sql(name: str) -> str:
+    """The statement of job ``name``, with shared parts filled in."""
     text = (_HERE / f"{name}.sql").read_text()
     if "{answers}" in text:
         text = text.replace("{answers}", _strip_comments(lookup_answers_sql("de")))
@@ -39,5 +39,5 @@ def _strip_comments(text: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have an expected-rows statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB over the same tables."""
+"""Every job with an expected-rows statement returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from geoweft.plans import geolocation, ingest, parsing, place_jobs, quality, traffic, history
-from geoweft.plans.sql import available, reference_sql
+from geoweft.plans.sql import available, expected_sql
 
 from .conftest import assert_same_rows
 
@@ -63,11 +63,11 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     got = JOBS[name](spark, folder)
     con = duck(folder)
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(expected_sql(name))
     expected_cols = [d[0] for d in cur.description]
     expected = cur.fetchall()
     assert got.columns == expected_cols
