@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ..functions.timeparts import snapshot_parts
 from ..operators.ranges import materialize
 from ..session import work_folder
 from ..sources import archives as A
-from ..sources.files import day_folder, land_snapshot, mark_complete, read_snapshot, write_curated
+from ..sources.files import land_snapshot, mark_complete, read_snapshot, write_curated
 from ..sources.jdbc import read_jdbc, table_row_count, write_jdbc
 from ..sources.tables import (
     BLOCK_COLUMNS,
@@ -98,49 +99,48 @@ def parse_release_csv(spark: SparkSession, root: str) -> DataFrame:
     return rec.select("archive_name", "record_no", *BLOCK_COLUMNS)
 
 
-def _dated_records(archives: DataFrame, suffix: str, columns: list[str]) -> DataFrame:
-    rec = A.raw_records(A.member_records(archives, (suffix,), columns), columns)
-    return rec.join(archives.select("archive_name", "archive_id", "release_date"), "archive_name")
+def member_headers(archives: DataFrame) -> DataFrame:
+    """``archive_name, release_date, dataset, header`` of every blocks and German places member."""
+    dataset = F.when(F.col("member").endswith(A.BLOCKS_SUFFIX), "ipv4").when(F.col("member").endswith(PLACES_SUFFIX), "data")
+    heads = A.member_heads(archives).select("archive_name", dataset.alias("dataset"), F.col("first_line").alias("header"))
+    return heads.filter(F.col("dataset").isNotNull()).join(archives.select("archive_name", "archive_id", "release_date"), "archive_name")
 
 
-def land_members(archives: DataFrame, raw_root: str, dates: list[dt.date] | None = None) -> DataFrame:
+def land_members(archives: DataFrame, raw_root: str) -> DataFrame:
     """Land blocks and German places members by release date; returns what was landed.
 
-    Records of all archives of one date land in that date's folder, with
-    the vendor columns as text, values unchanged.  Only the given dates (by
-    default all release dates) are replaced.
+    All columns of a member are written under its own header and every value
+    as it stands, the text ``null`` included.  Members of one date whose
+    headers differ go to files of their own in that date's folder.  Only the
+    release dates of ``archives`` are replaced.
     """
-    spark = archives.sparkSession
-    heads = A.member_heads(archives)
-    blocks = materialize(_dated_records(archives, A.BLOCKS_SUFFIX, BLOCK_COLUMNS))
-    places = materialize(_dated_records(archives, PLACES_SUFFIX, PLACE_COLUMNS))
-    if dates is None:
-        dates = sorted(r[0] for r in archives.select("release_date").distinct().collect())
-    for dataset, rec, cols in (("ipv4", blocks, BLOCK_COLUMNS), ("data", places, PLACE_COLUMNS)):
-        present = {r[0] for r in rec.select("release_date").distinct().collect()}
-        for d in dates:
-            if d in present:
-                land_snapshot(on_release(rec, d).orderBy("archive_id", "record_no").select(*cols), raw_root, dataset, d)
-    counts = (
-        blocks.groupBy("archive_name").agg(F.count(F.lit(1)).alias("records")).withColumn("dataset", F.lit("ipv4"))
-        .unionByName(places.groupBy("archive_name").agg(F.count(F.lit(1)).alias("records")).withColumn("dataset", F.lit("data")))
-    )
-    kinds = heads.select(
-        "archive_name",
-        F.when(F.col("member").endswith(A.BLOCKS_SUFFIX), F.lit("ipv4")).when(F.col("member").endswith(PLACES_SUFFIX), F.lit("data")).alias("dataset"),
-        F.size(F.split("first_line", ",")).cast("int").alias("columns"),
-    ).filter(F.col("dataset").isNotNull())
-    parts = archives.select("archive_name", "release_date").withColumn("_p", snapshot_parts("release_date"))
-    out = kinds.join(parts, "archive_name").join(counts, ["archive_name", "dataset"], "left")
-    if dates is not None:
-        out = out.filter(F.col("release_date").isin(dates))
-    root = raw_root.rstrip("/")
-    return out.select(
+    heads = materialize(member_headers(archives))
+    counts = None
+    written = set()
+    # One pass per distinct header; the driver holds the headers, not the records.
+    for dataset, header in sorted(tuple(r) for r in heads.select("dataset", "header").distinct().collect()):
+        columns = A.split_record(header)
+        mine = heads.filter((F.col("dataset") == dataset) & (F.col("header") == header))
+        suffix = A.BLOCKS_SUFFIX if dataset == "ipv4" else PLACES_SUFFIX
+        archived = archives.join(mine.select("archive_name"), "archive_name", "left_semi")
+        records = A.member_records(archived, (suffix,), columns, null_token=None)
+        records = materialize(records.join(mine.select("archive_name", "archive_id", "release_date"), "archive_name"))
+        for date in sorted(r[0] for r in mine.select("release_date").distinct().collect()):
+            rows = on_release(records, date).orderBy("archive_id", "record_no")
+            rows = rows.select(*[F.get("fields", i).alias(c) for i, c in enumerate(columns)])
+            land_snapshot(rows, raw_root, dataset, date, append=(dataset, date) in written)
+            written.add((dataset, date))
+        found = records.groupBy("archive_name").agg(F.count(F.lit(1)).alias("records")).withColumn("dataset", F.lit(dataset))
+        counts = found if counts is None else counts.unionByName(found)
+    if counts is None:
+        counts = archives.sparkSession.createDataFrame([], "archive_name string, records bigint, dataset string")
+    parts = heads.withColumn("_p", snapshot_parts("release_date")).join(counts, ["archive_name", "dataset"], "left")
+    return parts.select(
         "archive_name",
         "dataset",
-        F.concat_ws("/", F.lit(root), "dataset", "_p.year", "_p.month", "_p.day").alias("path"),
+        F.concat_ws("/", F.lit(raw_root.rstrip("/")), "dataset", "_p.year", "_p.month", "_p.day").alias("path"),
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        "columns",
+        F.size(F.split("header", ",")).cast("int").alias("columns"),
     )
 
 
@@ -205,7 +205,7 @@ def clean_blocks_job(spark: SparkSession, root: str, date=None, target: str | No
     """The blocks job over the landed block rows of one day; returns the served table."""
     d = date_or_newest(spark, root, date)
     target = target or work_folder(spark, "served")
-    return run_clean_job(on_date(read_blocks(spark, root), d), "blocks", target, show=False)
+    return run_clean_job(on_date(read_blocks(spark, root), d), "blocks", target)
 
 
 def clean_places_job(spark: SparkSession, root: str, date=None, target: str | None = None) -> DataFrame:
@@ -213,7 +213,7 @@ def clean_places_job(spark: SparkSession, root: str, date=None, target: str | No
     d = date_or_newest(spark, root, date)
     target = target or work_folder(spark, "served")
     rows = on_date(read_places(spark, root), d).filter(F.col("locale_code") == DEFAULT_LOCALE)
-    return run_clean_job(rows, "places", target, show=False)
+    return run_clean_job(rows, "places", target)
 
 
 def preview_cleaned(spark: SparkSession, root: str, date=None) -> DataFrame:
@@ -239,7 +239,7 @@ def clean_job_main(argv: list[str] | None = None) -> int:
     date = dt.date(int(args.year), int(args.month), int(args.day))
     dataset = "ipv4" if args.kind == "blocks" else "data"
     types = BLOCK_TYPES if args.kind == "blocks" else PLACE_TYPES
-    rows = read_snapshot(spark, args.source_root, dataset, date, args.format, types={"ord": "bigint", **types})
+    rows = read_snapshot(spark, args.source_root, dataset, date, args.format, {"ord": "bigint", **types}, null_value=A.NULL_TOKEN)
     if args.kind == "places":
         rows = rows.filter(F.col("locale_code") == DEFAULT_LOCALE)
     props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
@@ -254,7 +254,7 @@ def publish_snapshot(blocks: DataFrame, places: DataFrame, curated_root: str, da
     """Write curated blocks and places of one date, replacing only that date; empty input is an error."""
     d = as_date(date)
     b = _non_empty(on_date(blocks, d), f"blocks of {d}").select(*CURATED_BLOCK_COLUMNS, "snapshot_date")
-    p = _non_empty(on_date(places, d).filter(F.col("locale_code") == DEFAULT_LOCALE), f"places of {d}")
+    p = _non_empty(on_date(places, d), f"places of {d}")
     write_curated(b, curated_root, "blocks")
     write_curated(p.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), curated_root, "places")
 
@@ -272,7 +272,8 @@ def publish_curated_snapshot(spark: SparkSession, root: str, date=None, curated_
     """Publish cleaned blocks and places of a date as curated tables; returns row counts per date."""
     d = date_or_newest(spark, root, date)
     curated_root = curated_root or work_folder(spark, "curated")
-    publish_snapshot(read_blocks(spark, root), read_places(spark, root), curated_root, d)
+    places = read_places(spark, root).filter(F.col("locale_code") == DEFAULT_LOCALE)
+    publish_snapshot(read_blocks(spark, root), places, curated_root, d)
     return curated_counts(spark, curated_root)
 
 
@@ -304,8 +305,8 @@ def read_served_blocks(spark: SparkSession, url: str, table: str = "ipv4_table",
 def release_summary(archives: DataFrame) -> DataFrame:
     """Per release date: archives, block and place records (null if a member is missing), completeness."""
     checks = archive_checks(archives)
-    blocks = A.member_records(archives, (A.BLOCKS_SUFFIX,), BLOCK_COLUMNS).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_b"))
-    places = A.member_records(archives, (PLACES_SUFFIX,), PLACE_COLUMNS).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_p"))
+    blocks = A.member_records(archives, (A.BLOCKS_SUFFIX,), []).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_b"))
+    places = A.member_records(archives, (PLACES_SUFFIX,), []).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_p"))
     per = checks.join(blocks, "archive_name", "left").join(places, "archive_name", "left")
     agg = per.groupBy(F.col("release_date").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("archives"),
@@ -338,19 +339,31 @@ def refresh(
     curated_root: str,
     dates: list[dt.date] | None = None,
 ) -> DataFrame:
-    """Refresh the given release dates (default: all) from ``archives``; returns the release summary."""
+    """Refresh the given release dates (default: all) from ``archives``; returns the release summary.
+
+    The markers of all these dates are withdrawn first, so a refresh that
+    stops halfway leaves none of them complete.  A date with an archive whose
+    members lack a needed column is landed but not published, and named in a
+    warning; the other dates go on.
+    """
     if dates is not None:
         archives = archives.filter(F.col("release_date").isin(dates))
     archives = materialize(archives)
     summary = materialize(release_summary(archives))
-    land_members(archives, raw_root, dates)
-    complete = sorted(r[0] for r in summary.filter(F.col("complete")).select("snapshot_date").collect())
+    found = summary.select("snapshot_date", "complete").collect()
+    for row in found:
+        mark_complete(spark, curated_root, row.snapshot_date, complete=False)
+    land_members(archives, raw_root)
+    lacking = archive_checks(archives).filter(F.col("has_blocks") & F.col("has_places") & ~F.col("usable")).collect()
+    for r in lacking:
+        warnings.warn(f"{r.archive_name} lacks needed columns; {r.release_date} is not published", stacklevel=2)
+    complete = sorted({r.snapshot_date for r in found if r.complete} - {r.release_date for r in lacking})
     if complete:
         ready = archives.filter(F.col("release_date").isin(complete))
         blocks = materialize(_curated_from_records(ready, A.BLOCKS_SUFFIX, BLOCK_COLUMNS, BLOCK_TYPES))
         places = materialize(_curated_from_records(ready, PLACES_SUFFIX, PLACE_COLUMNS, PLACE_TYPES))
-        for d in complete:
-            publish_snapshot(blocks, places, curated_root, d)
+        write_curated(blocks.select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), curated_root, "blocks")
+        write_curated(places.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), curated_root, "places")
         publish_block_index(blocks.select("snapshot_date", "ord", *BLOCK_COLUMNS), f"{curated_root.rstrip('/')}/block_index")
         for d in complete:
             mark_complete(spark, curated_root, d)
@@ -378,10 +391,6 @@ def refresh_main(argv: list[str] | None = None) -> int:
     return 0
 
 
-def raw_day_folder(raw_root: str, dataset: str, date) -> str:
-    return day_folder(raw_root, dataset, date)
-
-
 def main(argv: list[str] | None = None) -> int:
     """``refresh ...`` runs the daily refresh; ``clean blocks|places ...`` runs a cleaning job."""
     argv = list(sys.argv[1:] if argv is None else argv)

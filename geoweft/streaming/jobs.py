@@ -27,49 +27,24 @@ def geolocate_stream(spark: SparkSession, root: str, work: str | None = None) ->
 def stream_dedupe_lookups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Pass each lookup request on once, at its first delivery."""
     work = work or work_folder(spark, "stream_dedupe")
-    out = L.dedupe_stream(L.lookup_stream(spark, root))
-    q = (
-        out.writeStream.format("parquet")
-        .option("path", f"{work}/unique")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(L.DEDUPE_SCHEMA).parquet(f"{work}/unique")
+    L.run_batches(L.lookup_stream(spark, root), L.dedupe_batches(f"{work}/unique"), f"{work}/checkpoint")
+    return L.first_deliveries(spark, f"{work}/unique")
 
 
 def stream_status_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running totals of delivered lookup records per answer status."""
     work = work or work_folder(spark, "stream_status_totals")
     index = L.SnapshotIndex(spark, root)
-    totals = L.status_totals_stream(L.lookup_stream(spark, root), index)
-    q = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(L.publish_totals(f"{work}/totals"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/totals/current").select("status", "rows")
+    L.run_batches(L.lookup_stream(spark, root), L.status_batches(index, f"{work}/totals"), f"{work}/checkpoint")
+    return L.status_totals(spark, f"{work}/totals")
 
 
 def stream_country_window_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Distinct found requests per hour of event time and country, late records included."""
     work = work or work_folder(spark, "stream_window_counts")
     index = L.SnapshotIndex(spark, root)
-    found = L.found_requests_stream(L.lookup_stream(spark, root), index)
-    q = (
-        found.writeStream.outputMode("append")
-        .foreachBatch(L.window_count_batches(f"{work}/state", f"{work}/updates"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return L.latest_window_counts(spark, f"{work}/state")
+    L.run_batches(L.lookup_stream(spark, root), L.window_batches(index, f"{work}/requests"), f"{work}/checkpoint")
+    return L.window_counts(spark, f"{work}/requests")
 
 
 def incremental_geolocate(spark: SparkSession, root: str, work: str | None = None, runs: int = 3) -> DataFrame:

@@ -1,19 +1,16 @@
 """Streaming and incremental jobs over lookup records.
 
-* ``geolocate_stream`` answers records as they arrive.  Each micro-batch is
-  joined to the answer index of the newest complete snapshot, looked up
-  again per batch so a newly completed snapshot is used from the next batch
-  on; answers are written to a folder named by the batch id, so a batch
-  replayed after a failure replaces its own output and nothing repeats.
-* ``dedupe_stream`` passes each request on once, at its first delivery, with
-  seen ids kept in checkpointed state (``applyInPandasWithState``) and
-  dropped four days after their first arrival.
-* ``status_totals_stream`` keeps running totals per status in the state
-  store and publishes the complete totals after every batch.
-* ``country_window_counts_stream`` counts distinct requests per hour and
-  country.  Repeated deliveries are dropped by a stateful deduplication on
-  (request_id, event_time) under a four-day watermark; the counts per
-  window are then kept in a versioned table and updated per batch.
+Every streaming job handles its micro-batches as ordinary tables, so they get
+the same protection from frequent addresses as batch jobs, and writes what a
+batch adds to a folder named by the batch id.  A batch replayed after a
+failure replaces its own folder, so nothing is lost or repeated, and results
+are read from all folders together.
+
+* ``geolocate_stream`` answers records with the index of the newest complete
+  snapshot, looked up again per batch.
+* ``dedupe_batches`` passes each request on once, at its first delivery.
+* ``status_batches`` adds up delivered records per answer status.
+* ``window_batches`` records each found request once per hour and country.
 * ``incremental_geolocate`` is the scheduled batch variant: a run takes the
   records ingested after the stored high-water mark up to a cut-off, writes
   them to a run folder and then a marker; a repeated or failed run replaces
@@ -25,31 +22,45 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.address import add_address_column
 from ..functions.timeparts import utc_hour
 from ..operators.lookup import FOUND, geolocate
 from ..operators.places import newest_complete_date
+from ..operators.ranges import materialize
 from ..plans.geolocation import ANSWER_COLUMNS, snapshot_pieces
-from ..session import ship_package
 from ..sources.tables import DEFAULT_LOCALE, LOOKUPS, read_blocks, read_places, table_path
 
-LATENESS = "4 days"
-LATENESS_MS = 4 * 24 * 3600 * 1000
+# Ids may be forgotten, and records ignored, this long after they were new.
+LATENESS = "INTERVAL 4 DAYS"
 
 
-def lookup_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """The lookup table read as a file stream (new files are new records)."""
-    schema = spark.read.parquet(table_path(root, LOOKUPS)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(root, LOOKUPS) + "*")
-    )
+def lookup_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lookup table read as a file stream (new files are new records).
+
+    A batch takes all files that have arrived unless ``files_per_batch`` is given.
+    """
+    path = table_path(root, LOOKUPS)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The source wants a folder or a pattern; this pattern matches exactly the table, be it a file or a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def earlier_batches(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batches before ``batch_id`` wrote; it is an error if the one right before is missing."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    spark.read.parquet(f"{sink}/batch_id={batch_id - 1}")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process all records that have arrived and not been processed yet."""
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 class SnapshotIndex:
@@ -99,122 +110,86 @@ DEDUPE_COLUMNS = ["request_id", "event_time", "ingest_time", "ip", "channel", "u
 DEDUPE_SCHEMA = "request_id bigint, event_time timestamp, ingest_time timestamp, ip string, channel string, user_agent string"
 
 
-def _first_delivery(key, batches, state):
-    """Emit a request's first delivery once; forget the id four days after it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        order = ["ingest_time", "event_time", "ip", "channel", "user_agent"]
-        rows = rows.sort_values(order, na_position="first", kind="stable")
-    first = rows.head(1)
-    arrived = pd.Timestamp(first["ingest_time"].iloc[0])
-    arrived_ms = int(arrived.value // 1_000_000)
-    state.update((arrived_ms,))
-    state.setTimeoutTimestamp(arrived_ms + LATENESS_MS)
-    yield first[DEDUPE_COLUMNS]
-
-
-def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Each request_id once, at its first delivery (stateful, restartable)."""
-    ship_package(stream.sparkSession)
-    return (
-        stream.withWatermark("ingest_time", LATENESS)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            _first_delivery, DEDUPE_SCHEMA, "first_arrival_ms long", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+def dedupe_batches(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes requests which no earlier batch has passed on.
 
+    Of several deliveries in a batch the earliest ingested one counts.  Ids
+    passed on more than the allowance before the batch's oldest record are
+    not compared any more.
+    """
 
-# -- running totals ---------------------------------------------------------
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        order = F.struct("ingest_time", "event_time", "ip", "channel", "user_agent")
+        first = batch.groupBy("request_id").agg(F.min(order).alias("r")).select("request_id", "r.*").select(*DEDUPE_COLUMNS)
+        seen = earlier_batches(spark, sink, batch_id, DEDUPE_SCHEMA)
+        oldest = batch.agg(F.min("ingest_time")).first()[0]
+        if oldest is not None:
+            seen = seen.filter(F.col("ingest_time") >= F.lit(oldest) - F.expr(LATENESS))
+        known = seen.select(F.col("request_id").alias("_id"))
+        new = first.join(known, F.col("request_id").eqNullSafe(F.col("_id")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
+    return write
+
+
+def first_deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """The requests of all batches."""
+    return spark.read.schema(DEDUPE_SCHEMA).parquet(sink).select(*DEDUPE_COLUMNS)
 
-def status_totals_stream(stream: DataFrame, index: SnapshotIndex) -> DataFrame:
-    """Running delivered-row totals per answer status (complete output mode)."""
-    answered = geolocate(add_address_column(stream), index.current())
-    return answered.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
+# -- running totals ---------------------------------------------------------
+
+TOTALS_SCHEMA = "status string, rows bigint"
 
-def publish_totals(sink: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function replacing the published totals with the complete totals."""
+
+def status_batches(index: SnapshotIndex, sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes a batch's delivered rows per answer status."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/current")
+        answered = geolocate(add_address_column(batch), index.current())
+        counts = answered.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+        counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
 
-# -- windowed distinct counts -----------------------------------------------
+def status_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals over all batches."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(sink).groupBy("status").agg(F.sum("rows").alias("rows"))
 
 
-def found_requests_stream(stream: DataFrame, index: SnapshotIndex) -> DataFrame:
-    """Found lookups of the stream, one row per delivered (request_id, event_time), late rows within the allowance."""
-    answered = geolocate(add_address_column(stream), index.current()).filter(F.col("status") == FOUND)
-    return (
-        answered.select("request_id", "event_time", "country_name")
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["request_id", "event_time"])
-    )
+# -- windowed distinct counts -----------------------------------------------
+
+WINDOW_SCHEMA = "request_id bigint, window_start timestamp, country_name string"
 
 
-def window_count_batches(state_root: str, sink: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that adds a batch's new requests to the window counts.
+def window_batches(index: SnapshotIndex, sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes found requests new to their hour and country.
 
-    Counts live in one versioned table per batch id under ``state_root``;
-    batch N reads version N-1 and writes version N, so a replayed batch gives
-    the same result.  Rows later than the allowance never reach it: the
-    deduplication before it drops them, and its state for ids older than the
-    allowance is discarded.
+    Only earlier requests from the batch's oldest hour on are compared, so the
+    state that a batch reads is bounded by the lateness of its records.
     """
-    root = state_root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select(utc_hour("event_time").alias("window_start"), "country_name").groupBy(
-            "window_start", "country_name"
-        ).agg(F.count(F.lit(1)).alias("_add"))
-        schema = "window_start timestamp, country_name string, requests bigint"
-        previous = spark.createDataFrame([], schema)
-        if batch_id > 0:
-            try:
-                previous = spark.read.parquet(f"{root}/version={batch_id - 1}")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
-        merged = previous.join(
-            new, [previous["window_start"] == new["window_start"], previous["country_name"].eqNullSafe(new["country_name"])], "full"
-        ).select(
-            F.coalesce(previous["window_start"], new["window_start"]).alias("window_start"),
-            F.coalesce(previous["country_name"], new["country_name"]).alias("country_name"),
-            (F.coalesce(previous["requests"], F.lit(0)) + F.coalesce(new["_add"], F.lit(0))).alias("requests"),
-        )
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
-        state = spark.read.parquet(f"{root}/version={batch_id}")
-        keys = new.select(F.col("window_start").alias("_w"), F.col("country_name").alias("_c"))
-        updated = state.join(
-            keys, [state["window_start"] == keys["_w"], state["country_name"].eqNullSafe(keys["_c"])], "left_semi"
-        )
-        updated.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        found = geolocate(add_address_column(batch), index.current()).filter(F.col("status") == FOUND)
+        keys = materialize(found.select("request_id", utc_hour("event_time").alias("window_start"), "country_name").distinct())
+        seen = earlier_batches(spark, sink, batch_id, WINDOW_SCHEMA)
+        oldest = keys.agg(F.min("window_start")).first()[0]
+        if oldest is not None:
+            seen = seen.filter(F.col("window_start") >= F.lit(oldest))
+        seen = seen.toDF("_r", "_w", "_c")
+        same = F.col("request_id").eqNullSafe(F.col("_r")) & F.col("window_start").eqNullSafe(F.col("_w")) & F.col("country_name").eqNullSafe(F.col("_c"))
+        keys.join(seen, same, "left_anti").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
 
-def latest_window_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The counts of the newest committed state version."""
-    versions = spark.read.parquet(state_root)
-    newest = versions.agg(F.max("version")).first()[0]
-    counts = versions.filter(F.col("version") == newest).drop("version")
-    return counts.select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "country_name",
-        "requests",
-    )
+def window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Distinct found requests per hour and country over all batches."""
+    counts = spark.read.schema(WINDOW_SCHEMA).parquet(sink).groupBy("window_start", "country_name").agg(F.count("request_id").alias("requests"))
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "country_name", "requests")
 
 
 # -- incremental batch ------------------------------------------------------

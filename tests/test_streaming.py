@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from geoweft.plans.geolocation import geolocate_lookups, lookups_by_status
+from geoweft.plans.geolocation import geolocate_lookups, geolocated, lookups_by_status
 from geoweft.plans.traffic import dedupe_lookups
 from geoweft.sources.tables import read_lookups
 from geoweft.streaming import jobs as S
@@ -40,21 +41,40 @@ def test_dedupe_stream_restart(spark, sf0001):
     work = tempfile.mkdtemp(prefix="geoweft-dedupe-")
 
     def run():
-        out = L.dedupe_stream(L.lookup_stream(spark, root, files_per_batch=1))
-        w = out.writeStream.format("parquet").option("path", f"{work}/unique").option("checkpointLocation", f"{work}/ck")
-        w.trigger(availableNow=True).start().awaitTermination()
+        L.run_batches(L.lookup_stream(spark, root, files_per_batch=1), L.dedupe_batches(f"{work}/unique"), f"{work}/ck")
 
     _land(parts[:2], root)
     run()  # the job stops with half of the records delivered
-    first = spark.read.schema(L.DEDUPE_SCHEMA).parquet(f"{work}/unique").count()
+    first = L.first_deliveries(spark, f"{work}/unique").count()
     _land(parts[2:], root)
     run()  # restarted from its checkpoint
-    got = spark.read.schema(L.DEDUPE_SCHEMA).parquet(f"{work}/unique")
+    got = L.first_deliveries(spark, f"{work}/unique")
     assert 0 < first < got.count()
     assert got.count() == got.select("request_id").distinct().count()
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in dedupe_lookups(spark, sf0001).collect()])
 
 
+def test_window_counts_equal_a_batch_count_across_a_restart(spark, data_root):
+    odd = f"{data_root}/odd"
+    answers = geolocated(spark, odd).filter("status = 'found'")
+    hour = F.date_trunc("hour", "event_time").alias("window_start")
+    expected = answers.groupBy(hour, "country_name").agg(F.countDistinct("request_id").alias("n"))
+    expected = [tuple(r) for r in expected.collect()]
+    root, parts = _table_copy(spark, odd)
+    work = tempfile.mkdtemp(prefix="geoweft-windows-")
+    _land(parts[:2], root)
+    S.stream_country_window_counts(spark, root, work)
+    _land(parts[2:], root)
+    spark.read.parquet(f"{root}/ip_lookups.parquet").write.parquet(f"{root}/ip_lookups.parquet_old")  # a sibling is not the table
+    for got in (S.stream_country_window_counts(spark, root, work), S.stream_country_window_counts(spark, odd)):
+        assert_same_rows([tuple(r) for r in got.select("window_start", "country_name", "requests").collect()], expected)
+
+
+def test_a_missing_earlier_batch_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        L.earlier_batches(spark, str(tmp_path), 3, L.WINDOW_SCHEMA)
+
+
 def test_status_totals_equal_batch(spark, sf0001):
     got = S.stream_status_totals(spark, sf0001)
     expected = lookups_by_status(spark, sf0001).select("status", "rows")
