@@ -13,15 +13,18 @@ import os
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _STORE: dict[tuple, DataFrame] = {}
 
 
 def file_signature(path: str) -> Hashable:
-    """(size, mtime) of a local file or of every file under a local folder; the path itself otherwise."""
+    """The files under ``path`` with their sizes and modification times, condensed; on any file system Spark reads."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" in local or not os.path.exists(local):
-        return path
+        files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        files = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+        return (path, *files.agg(F.count("h"), F.sum("h")).first())
     if os.path.isfile(local):
         st = os.stat(local)
         return (local, st.st_size, st.st_mtime_ns)

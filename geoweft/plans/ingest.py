@@ -22,11 +22,14 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.address import add_address_column
 from ..functions.timeparts import snapshot_parts
+from ..operators.lookup import answer_index, geolocate, index_pieces
+from ..operators.places import first_places
 from ..operators.ranges import materialize
 from ..session import work_folder
 from ..sources import archives as A
-from ..sources.files import land_snapshot, mark_complete, read_snapshot, write_curated
+from ..sources.files import complete_curated_dates, date_markers, land_snapshot, mark_date, read_snapshot, write_curated
 from ..sources.jdbc import read_jdbc, table_row_count, write_jdbc
 from ..sources.tables import (
     BLOCK_COLUMNS,
@@ -39,6 +42,7 @@ from ..sources.tables import (
     on_date,
     read_archives,
     read_blocks,
+    read_lookups,
     read_places,
 )
 from .address_space import publish_block_index
@@ -350,9 +354,9 @@ def refresh(
         archives = archives.filter(F.col("release_date").isin(dates))
     archives = materialize(archives)
     summary = materialize(release_summary(archives))
-    found = summary.select("snapshot_date", "complete").collect()
+    found = summary.select("snapshot_date", "complete", "archives").collect()
     for row in found:
-        mark_complete(spark, curated_root, row.snapshot_date, complete=False)
+        mark_date(spark, curated_root, row.snapshot_date, False, None)
     land_members(archives, raw_root)
     lacking = archive_checks(archives).filter(F.col("has_blocks") & F.col("has_places") & ~F.col("usable")).collect()
     for r in lacking:
@@ -365,11 +369,49 @@ def refresh(
         write_curated(blocks.select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), curated_root, "blocks")
         write_curated(places.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), curated_root, "places")
         publish_block_index(blocks.select("snapshot_date", "ord", *BLOCK_COLUMNS), f"{curated_root.rstrip('/')}/block_index")
-        for d in complete:
-            mark_complete(spark, curated_root, d)
+        publish_answers(blocks, places, curated_root)
+    for row in found:
+        mark_date(spark, curated_root, row.snapshot_date, row.snapshot_date in complete, row.archives)
     return summary
 
 
+def publish_answers(blocks: DataFrame, places: DataFrame, curated_root: str) -> None:
+    """Store the answer index of every date in ``blocks``: what each run of addresses is answered with."""
+    first = first_places(places, group_cols=["snapshot_date"])
+    pieces = index_pieces(answer_index(blocks, first, ["snapshot_date"]), ["snapshot_date"])
+    write_curated(pieces, curated_root, "answer_index")
+
+
+def published_answers(spark: SparkSession, curated_root: str, date: dt.date | None = None) -> tuple[dt.date, DataFrame]:
+    """The stored answer index of ``date``, by default the newest complete one, and that date."""
+    complete = complete_curated_dates(spark, curated_root)
+    date = as_date(date) if date is not None else max(complete, default=None)
+    if date not in complete:
+        raise ValueError(f"{date or 'no date'} is complete in {curated_root}")
+    stored = spark.read.parquet(f"{curated_root.rstrip('/')}/answer_index")
+    return date, on_date(stored, date).drop("snapshot_date")
+
+
+def geolocate_from_releases(
+    spark: SparkSession, root: str, raw_root: str | None = None, curated_root: str | None = None
+) -> DataFrame:
+    """Publish releases that are new to ``curated_root``, then answer every lookup from what is published.
+
+    A date is refreshed if it has no marker, a refresh of it did not finish,
+    or its number of archives changed; otherwise nothing is built again.
+    """
+    raw_root = raw_root or work_folder(spark, "raw")
+    curated_root = curated_root or work_folder(spark, "curated")
+    archives = read_archives(spark, root)
+    known = date_markers(spark, curated_root)
+    new = [r.release_date for r in archives.groupBy("release_date").count().collect() if known.get(r.release_date, (False, None))[1] != r["count"]]
+    if new:
+        refresh(spark, archives, raw_root, curated_root, new)
+    date, pieces = published_answers(spark, curated_root)
+    answers = geolocate(add_address_column(read_lookups(spark, root)), pieces)
+    return answers.select("request_id", "ip", F.lit(date).alias("snapshot_date"), F.col("block_network").alias("network"), "status", *NAME_COLUMNS)
+
+
 def refresh_snapshot(spark: SparkSession, root: str, raw_root: str | None = None, curated_root: str | None = None) -> DataFrame:
     """The daily refresh over every release archive of the table folder."""
     raw_root = raw_root or work_folder(spark, "raw")
