@@ -20,6 +20,8 @@ Java's ``$`` also matches before a final line break, so patterns end in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,26 @@ def cidr_range(network: Column | str) -> Column:
     )
 
 
+def ip_in_cidr(ip: Column | str, network: Column | str) -> Column:
+    """True when the address lies in the network of the same row; false, never null, otherwise."""
+    address, block = ipv4_to_long(ip), cidr_range(network)
+    return F.coalesce(address.between(block["range_lo"], block["range_hi"]), F.lit(False))
+
+
+def address_in_ranges(address: Column | str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """True when a parsed address lies in one of ``(range_lo, prefix_len)``; false, never null, otherwise.
+
+    One set lookup per prefix length present, however long the list is.
+    """
+    starts: dict[int, set[int]] = {}
+    for lo, prefix_len in ranges:
+        starts.setdefault(prefix_len, set()).add(lo)
+    inside = F.lit(False)
+    for prefix_len, los in sorted(starts.items()):
+        inside = inside | mask_to_prefix(address, prefix_len).isin(sorted(los))
+    return F.coalesce(inside, F.lit(False))
+
+
 def add_address_column(df, ip: str = "ip", out: str = "address"):
     """Add the parsed address of column ``ip`` as ``out`` (null when invalid).
 

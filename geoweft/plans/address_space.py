@@ -61,7 +61,7 @@ def publish_block_index(blocks: DataFrame, target: str) -> DataFrame:
         .partitionBy("snapshot_date")
         .parquet(target)
     )
-    return blocks.sparkSession.read.parquet(target)
+    return blocks.sparkSession.read.schema(idx.schema).parquet(target)
 
 
 def build_block_index_job(spark: SparkSession, root: str, date=None, target: str | None = None) -> DataFrame:

@@ -328,7 +328,8 @@ def release_summary(archives: DataFrame) -> DataFrame:
     )
 
 
-def _curated_from_records(archives: DataFrame, suffix: str, columns: list[str], types: dict[str, str]) -> DataFrame:
+def member_rows(archives: DataFrame, suffix: str, columns: list[str], types: dict[str, str]) -> DataFrame:
+    """Typed records of the members ending with ``suffix``, with ``snapshot_date`` and their source order ``ord``."""
     rec = A.typed_records(A.member_records(archives, (suffix,), columns), columns, types)
     rec = rec.join(archives.select("archive_name", "archive_id", "release_date"), "archive_name")
     # Source order: archives of a date by id, then record number within the member.
@@ -364,8 +365,8 @@ def refresh(
     complete = sorted({r.snapshot_date for r in found if r.complete} - {r.release_date for r in lacking})
     if complete:
         ready = archives.filter(F.col("release_date").isin(complete))
-        blocks = materialize(_curated_from_records(ready, A.BLOCKS_SUFFIX, BLOCK_COLUMNS, BLOCK_TYPES))
-        places = materialize(_curated_from_records(ready, PLACES_SUFFIX, PLACE_COLUMNS, PLACE_TYPES))
+        blocks = materialize(member_rows(ready, A.BLOCKS_SUFFIX, BLOCK_COLUMNS, BLOCK_TYPES))
+        places = materialize(member_rows(ready, PLACES_SUFFIX, PLACE_COLUMNS, PLACE_TYPES))
         write_curated(blocks.select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), curated_root, "blocks")
         write_curated(places.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), curated_root, "places")
         publish_block_index(blocks.select("snapshot_date", "ord", *BLOCK_COLUMNS), f"{curated_root.rstrip('/')}/block_index")

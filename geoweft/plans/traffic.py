@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.address import add_address_column, long_to_ipv4
+from ..functions.address import add_address_column, add_cidr_columns, address_in_ranges, long_to_ipv4
 from ..functions.timeparts import seconds_between, utc_day
 from ..sources.tables import read_lookups
 
 LOOKUP_COLUMNS = ["request_id", "event_time", "ingest_time", "ip", "channel", "user_agent"]
 
+# Address ranges reserved for private networks.
+PRIVATE_NETWORKS = ["10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16"]
+
 
 def first_deliveries(lookups: DataFrame) -> DataFrame:
     """One row per request_id: the earliest delivery, ties broken by the other columns (nulls first).
@@ -64,3 +69,15 @@ def new_addresses_per_day(spark: SparkSession, root: str) -> DataFrame:
     seen = per_day.groupBy("day").agg(F.count(F.lit(1)).alias("addresses"))
     new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_addresses"))
     return seen.join(new, "day", "left").select("day", "addresses", F.coalesce("new_addresses", F.lit(0)).cast("bigint").alias("new_addresses"))
+
+
+def lookups_in_networks(spark: SparkSession, root: str, networks: Iterable[str | None] = PRIVATE_NETWORKS) -> DataFrame:
+    """Every lookup row, marked by whether its address lies in any of ``networks``.
+
+    Malformed networks contain nothing.  For a network per row, see
+    ``geoweft.functions.address.ip_in_cidr``.
+    """
+    listed = add_cidr_columns(spark.createDataFrame([(n,) for n in networks], "network string"))
+    ranges = [tuple(r) for r in listed.filter(F.col("range_lo").isNotNull()).select("range_lo", "prefix_len").collect()]
+    lookups = add_address_column(read_lookups(spark, root).select("request_id", "ip"))
+    return lookups.select("request_id", "ip", address_in_ranges("address", ranges).alias("inside"))

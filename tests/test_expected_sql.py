@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from geoweft.plans import geolocation, ingest, parsing, place_jobs, quality, traffic, history
+from geoweft.plans import geolocation, ingest, parsing, place_jobs, quality, traffic, traffic_places, history
 from geoweft.plans.sql import available, expected_sql
 
 from .conftest import assert_same_rows
@@ -25,6 +25,9 @@ JOBS = {
     "eu_lookup_share_daily": geolocation.eu_lookup_share_daily,
     "lookups_per_block": geolocation.lookups_per_block,
     "miss_prefixes": geolocation.miss_prefixes,
+    "lookups_abroad_of_registrant": traffic_places.lookups_abroad_of_registrant,
+    "publish_private_traffic": traffic_places.publish_private_traffic,
+    "lookups_in_networks": traffic.lookups_in_networks,
     "parse_addresses": parsing.parse_addresses,
     "parse_networks": parsing.parse_networks,
     "usable_place_flag": parsing.usable_place_flag,
