@@ -3,15 +3,17 @@
 A range (or place id) is represented on each date by its lowest-ord row.
 Snapshot sequences are the sorted distinct dates of a table: a small list
 (one entry per delivered day) that is fetched to the driver and broadcast
-back as a tiny date table.  Everything per range or per id is a join,
-aggregation or a window over one key's dates.
+back as a tiny date table.  Everything per range or per id is a join or
+aggregation.  Histories and the place dimension are kept up to date: a run
+applies only the snapshots that its target lacks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.address import add_address_column, canonical_network
@@ -21,6 +23,7 @@ from ..operators.places import complete_dates, first_places
 from ..operators.ranges import materialize, parse_blocks
 from ..operators.store import file_signature, reuse
 from ..session import work_folder
+from ..sources.files import complete_curated_dates, mark_date
 from ..sources.tables import BLOCKS, DEFAULT_LOCALE, NAME_COLUMNS, PLACES, as_date, on_date, read_blocks, read_lookups, read_places, table_path
 from ..functions.timeparts import utc_day
 from .common import two_newest
@@ -110,65 +113,90 @@ def places_snapshot_diff(spark: SparkSession, root: str, date_a=None, date_b=Non
     return j.withColumn("change", change).filter(F.col("change").isNotNull()).select("geoname_id", "change", "city_name_a", "city_name_b")
 
 
-def snapshot_sequence(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """The sorted distinct snapshot dates as ``snapshot_date, pos, next_date`` (a tiny table)."""
-    dates = sorted(r[0] for r in df.select("snapshot_date").distinct().collect())
-    rows = [(d, i, dates[i + 1] if i + 1 < len(dates) else None) for i, d in enumerate(dates)]
-    return F.broadcast(spark.createDataFrame(rows, "snapshot_date date, pos int, next_date date"))
+def apply_dates(spark: SparkSession, table: DataFrame, target: str, apply: Callable[[dt.date | None, dt.date], None]) -> dt.date | None:
+    """Bring ``target`` up to date with the snapshot dates of ``table``; returns the newest date applied.
+
+    ``apply(previous, date)`` stores the state after ``date`` from the state
+    after ``previous``.  Dates already applied are left alone.  A date that
+    arrives late is applied in its place, and those after it once more.
+    """
+    dates = {r[0] for r in table.select("snapshot_date").distinct().collect()}
+    applied = complete_curated_dates(spark, target)
+    missing = dates - set(applied)
+    if missing:
+        again = [d for d in applied if d > min(missing)]
+        if not dates.issuperset(again):
+            raise ValueError(f"{min(missing)} arrived late, and later snapshots are no longer there to apply again")
+        for d in again:
+            mark_date(spark, target, d, False, None)
+        applied = [d for d in applied if d < min(missing)]
+        for d in sorted(missing.union(again)):
+            apply(applied[-1] if applied else None, d)
+            mark_date(spark, target, d, True, None)
+            applied.append(d)
+    return applied[-1] if applied else None
+
+
+def interval_changes(current: DataFrame, snapshot: DataFrame, date: dt.date, keys: list[str], values: list[str]) -> DataFrame:
+    """Intervals open after the snapshot of ``date`` (``valid_to`` null) and those that it closes.
+
+    ``current`` holds the intervals open before it, ``snapshot`` one row per key.
+    """
+    old = current.select(*keys, F.struct("valid_from", *values).alias("_old"))
+    new = snapshot.select(*keys, F.struct(*values).alias("_new"))
+    d = F.lit(date).cast("date")
+    held = F.struct(*[F.col(f"_old.{v}").alias(v) for v in values])
+    same = F.col("_old").isNotNull() & F.col("_new").isNotNull() & held.eqNullSafe(F.col("_new"))
+
+    def interval(valid_from: Column, valid_to: Column, side: str) -> Column:
+        return F.struct(valid_from.alias("valid_from"), valid_to.cast("date").alias("valid_to"), *[F.col(f"{side}.{v}").alias(v) for v in values])
+
+    closed = F.when(F.col("_old").isNotNull() & ~same, interval(F.col("_old.valid_from"), d, "_old"))
+    opened = F.when(F.col("_new").isNotNull(), interval(F.when(same, F.col("_old.valid_from")).otherwise(d), F.lit(None), "_new"))
+    both = old.join(new, keys, "full").select(*keys, F.explode(F.array_compact(F.array(closed, opened))).alias("_i"))
+    return both.select(*keys, "_i.*")
 
 
-def validity_intervals(reps: DataFrame, seq: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Maximal runs of consecutive snapshots with a key present and its values unchanged.
+def extend_history(
+    table: DataFrame, representatives: Callable[[DataFrame], DataFrame], keys: list[str], values: list[str], target: str
+) -> DataFrame:
+    """Validity intervals of the snapshots in ``table``, kept in ``target``.
 
-    Output ``keys, valid_from, valid_to, values``; ``valid_to`` is the next
-    snapshot date after the run, null when the run reaches the last snapshot.
-    The window holds one key's dates, so it is bounded by the number of snapshots.
+    A key has one interval per maximal run of consecutive snapshots in which
+    it is present with the same values; ``valid_to`` is the next snapshot date
+    after the run, null if the run reaches the newest one.  Each date stores
+    the intervals it closed and those open after it, so a new snapshot is
+    only compared with the open ones, and closed ones are never written again.
     """
-    r = reps.join(seq, "snapshot_date")
-    w = Window.partitionBy(*keys).orderBy("pos")
-    same = F.lit(True)
-    for v in values:
-        same = same & F.lag(v).over(w).eqNullSafe(F.col(v))
-    starts = F.lag("pos").over(w).isNull() | (F.lag("pos").over(w) != F.col("pos") - 1) | ~same
-    r = r.withColumn("_start", starts.cast("int"))
-    r = r.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = r.groupBy(*keys, "_run").agg(
-        F.min("snapshot_date").alias("valid_from"),
-        F.max_by("next_date", "pos").alias("valid_to"),
-        *[F.first(v).alias(v) for v in values],
-    )
-    return runs.drop("_run")
+    spark = table.sparkSession
+    types = dict(representatives(table).select(*keys, *values).dtypes)
+    columns = {**{k: types[k] for k in keys}, "valid_from": "date", "valid_to": "date", **{v: types[v] for v in values}}
+    stored = spark.read.schema(", ".join(f"{c} {t}" for c, t in {**columns, "as_of": "date"}.items()))
+    path = f"{target.rstrip('/')}/intervals"
 
+    def apply(previous: dt.date | None, date: dt.date) -> None:
+        current = stored.parquet(path) if previous else spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns.items()))
+        if previous:
+            current = current.filter((F.col("as_of") == F.lit(previous)) & F.col("valid_to").isNull())
+        changes = interval_changes(current, representatives(on_date(table, date)), date, keys, values)
+        changes.write.mode("overwrite").parquet(f"{path}/as_of={date.isoformat()}")
 
-def block_history(blocks: DataFrame) -> DataFrame:
-    spark = blocks.sparkSession
-    reps = block_representatives(blocks)
-    seq = snapshot_sequence(spark, blocks)
-    values = ["geoname_id", "latitude", "longitude"]
-    iv = validity_intervals(reps, seq, ["network"], values)
-    return iv.select("network", "valid_from", "valid_to", *values)
+    newest = apply_dates(spark, table, target, apply)
+    if newest is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns.items()))
+    return stored.parquet(path).filter(F.col("valid_to").isNotNull() | (F.col("as_of") == F.lit(newest))).drop("as_of")
 
 
 def block_history_intervals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validity intervals of every block range over all snapshots, written as a table."""
+    """Validity intervals of every block range over all snapshots, extended by those that ``target`` lacks."""
     target = target or work_folder(spark, "block_history")
-    block_history(read_blocks(spark, root)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def place_history(places: DataFrame) -> DataFrame:
-    spark = places.sparkSession
-    reps = place_representatives(places)
-    seq = snapshot_sequence(spark, places)
-    iv = validity_intervals(reps, seq, ["geoname_id", "locale_code"], NAME_COLUMNS)
-    return iv.select("geoname_id", "locale_code", "valid_from", "valid_to", *NAME_COLUMNS)
+    return extend_history(read_blocks(spark, root), block_representatives, ["network"], ["geoname_id", "latitude", "longitude"], target)
 
 
 def place_history_intervals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validity intervals of every place id and locale over all snapshots, written as a table."""
+    """Validity intervals of every place id and locale over all snapshots, extended by those that ``target`` lacks."""
     target = target or work_folder(spark, "place_history")
-    place_history(read_places(spark, root)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return extend_history(read_places(spark, root), place_representatives, ["geoname_id", "locale_code"], NAME_COLUMNS, target)
 
 
 DIMENSION_SCHEMA = (
@@ -209,21 +237,24 @@ def apply_place_snapshot(current: DataFrame, snapshot: DataFrame, date: dt.date)
 
 
 def merge_place_dimension(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Apply every place snapshot in date order to a persistent dimension table and return it.
+    """Apply the place snapshots that the dimension table in ``target`` lacks, in date order, and return it.
 
-    Each applied version is written to its own folder under ``target``;
-    the table of the newest version is the result.
+    The table is stored once per applied date; snapshots already applied
+    change nothing.
     """
-    target = target or work_folder(spark, "place_dimension")
+    target = (target or work_folder(spark, "place_dimension")).rstrip("/")
     places = read_places(spark, root).filter(F.col("geoname_id").isNotNull())
-    dates = sorted(r[0] for r in places.select("snapshot_date").distinct().collect())
-    current = spark.createDataFrame([], DIMENSION_SCHEMA)
-    for i, d in enumerate(dates):
-        merged = apply_place_snapshot(current, on_date(places, d), d)
-        path = f"{target}/version={i:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+
+    def version(date: dt.date | None) -> DataFrame:
+        if date is None:
+            return spark.createDataFrame([], DIMENSION_SCHEMA)
+        return spark.read.schema(DIMENSION_SCHEMA).parquet(f"{target}/dimension/as_of={date.isoformat()}")
+
+    def apply(previous: dt.date | None, date: dt.date) -> None:
+        merged = apply_place_snapshot(version(previous), on_date(places, date), date)
+        merged.write.mode("overwrite").parquet(f"{target}/dimension/as_of={date.isoformat()}")
+
+    return version(apply_dates(spark, places, target, apply))
 
 
 def _consecutive_pairs(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -161,9 +161,9 @@ def land_raw_snapshot(spark: SparkSession, root: str, raw_root: str | None = Non
 # -- cleaning jobs ----------------------------------------------------------
 
 
-def clean_blocks(df: DataFrame) -> DataFrame:
-    """The served block columns, by name; no row dropped, values unchanged."""
-    return df.select(*SERVED_BLOCK_COLUMNS)
+def clean_blocks(df: DataFrame, *also: str) -> DataFrame:
+    """The served block columns (and ``also``), by name; no row dropped, values unchanged."""
+    return df.select(*also, *SERVED_BLOCK_COLUMNS)
 
 
 def clean_places(df: DataFrame) -> DataFrame:

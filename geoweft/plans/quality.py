@@ -15,8 +15,10 @@ from ..functions.geo import haversine_km
 from ..functions.text import WHITE_SPACE, is_blank
 from ..operators.ranges import containing_ranges, parse_blocks, prefix_lengths
 from ..session import work_folder
+from ..sources.files import write_curated
 from ..sources.tables import NAME_COLUMNS, on_date, read_blocks, read_places
 from .common import date_or_newest
+from .ingest import clean_blocks
 
 
 def _reasons(*pairs: tuple[F.Column, str]) -> F.Column:
@@ -56,9 +58,14 @@ def quarantine_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bad_blocks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write quarantined block rows with their reasons to their own table and return it."""
-    quarantined, _ = quarantine_blocks(read_blocks(spark, root))
+    """Write quarantined block rows with their reasons to their own table and return it.
+
+    Rows without network problems go on to cleaning: the served columns of
+    them land in ``<target>/blocks``, by snapshot date.
+    """
+    quarantined, passed = quarantine_blocks(read_blocks(spark, root))
     target = target or work_folder(spark, "quarantine_bad_blocks")
+    write_curated(clean_blocks(passed, "ord", "snapshot_date"), target, "blocks")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
 
