@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..functions.address import MAX_ADDRESS, add_cidr_columns, canonical_network, mask_to_prefix
+from .joins import checked_broadcast
 
 BUCKET_BITS = 16
 # Payload of the winning block carried through the index.
@@ -185,6 +186,10 @@ def containing_ranges(
     ``ranges`` needs ``range_lo`` and ``prefix_len``.  Each point is tried
     once per prefix length present, as an equi-join on the masked address,
     so a point meets only the ranges that really contain it.
+
+    A short prefix may hold nearly all points, which would put them into one
+    task.  Such ranges are broadcast where their checked number allows it, so
+    those points stay where they are.
     """
     group_cols = list(group_cols)
     if lengths is None:
@@ -197,7 +202,14 @@ def containing_ranges(
     )
     exploded = points.withColumn("_probe", probe).select("*", "_probe._len", "_probe._key").drop("_probe")
     r = ranges.withColumnRenamed("range_lo", "_key").withColumnRenamed("prefix_len", "_len")
-    joined = exploded.join(r, [*group_cols, "_key", "_len"], "inner")
+    keys = [*group_cols, "_key", "_len"]
+    is_short = F.col("_len") <= BUCKET_BITS
+    short = checked_broadcast(r.filter(is_short)) if min(lengths) <= BUCKET_BITS else None
+    if short is None:
+        joined = exploded.join(r, keys, "inner")
+    else:
+        joined = exploded.filter(is_short).join(short, keys, "inner")
+        joined = joined.unionByName(exploded.filter(~is_short).join(r.filter(~is_short), keys, "inner"))
     return joined.withColumn("range_lo", F.col("_key")).withColumn("prefix_len", F.col("_len")).drop("_key", "_len")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.address import MAX_ADDRESS, add_address_column, canonical_network
+from ..functions.address import add_address_column, canonical_network
 from ..operators.joins import lookup_join
 from ..operators.lookup import NO_BLOCK
 from ..operators.places import first_places
@@ -155,19 +155,23 @@ def address_in_block_pairs(spark: SparkSession, root: str, date=None) -> DataFra
 
 
 def gap_neighbors(spark: SparkSession, root: str, date) -> tuple[DataFrame, DataFrame]:
-    """Lookups whose address no block covers, and per such address its neighbouring blocks.
-
-    Returns ``(misses, near)``: ``misses`` has ``request_id, address``;
-    ``near`` has per distinct address ``below`` (last covered address under
-    it) and ``above`` (first covered address over it) with the lowest-ord
-    block ending or starting there (``_below_ord``/``_above_ord``) and its
-    place id (``_below_geo``/``_above_geo``).  Because the address lies in
-    a gap, these are its nearest block ends.  They are found inside the
-    address's /16 bucket with a bounded window, or else from a table of at
-    most one row per /16 bucket (2^16 rows whatever the data size).
+    """Lookups whose address no block covers (``request_id, address``), and the ``block_neighbors`` of these addresses."""
+    misses = geolocated(spark, root, date).filter(F.col("status") == NO_BLOCK).select("request_id", "address")
+    return misses, block_neighbors(spark, root, date, misses.select("address").distinct())
+
+
+def block_neighbors(spark: SparkSession, root: str, date, addresses: DataFrame) -> DataFrame:
+    """The neighbouring blocks of distinct addresses that no block covers.
+
+    Per ``address``: ``below`` (last covered address under it) and ``above``
+    (first covered address over it) with the lowest-ord block ending or
+    starting there (``_below_ord``/``_above_ord``) and its place id
+    (``_below_geo``/``_above_geo``).  Because the address lies in a gap,
+    these are its nearest block ends.  They are found inside the address's
+    /16 bucket with a bounded window, or else from a table of at most one row
+    per /16 bucket (2^16 rows whatever the data size).
     """
-    g = geolocated(spark, root, date).filter(F.col("status") == NO_BLOCK).select("request_id", "address")
-    misses = g.select("address").distinct().withColumn("bucket", F.shiftright("address", BUCKET_BITS))
+    misses = addresses.withColumn("bucket", F.shiftright("address", BUCKET_BITS))
     blocks = parse_blocks(on_date(read_blocks(spark, root), date)).filter(F.col("range_lo").isNotNull())
     idx = snapshot_index(spark, root, date)
     pieces = split_by_bucket(idx.select("range_lo", "range_hi")).select("bucket", "piece_lo", "piece_hi")
@@ -202,7 +206,7 @@ def gap_neighbors(spark: SparkSession, root: str, date) -> tuple[DataFrame, Data
     ends = blocks.groupBy(F.col("range_hi").alias("below")).agg(first_row.alias("_b"))
     starts = blocks.groupBy(F.col("range_lo").alias("above")).agg(first_row.alias("_a"))
     near = near.join(ends, "below", "left").join(starts, "above", "left")
-    near = near.select(
+    return near.select(
         "address",
         "below",
         "above",
@@ -211,7 +215,16 @@ def gap_neighbors(spark: SparkSession, root: str, date) -> tuple[DataFrame, Data
         F.col("_a.ord").alias("_above_ord"),
         F.col("_a.geoname_id").alias("_above_geo"),
     )
-    return g, near
+
+
+def nearest_blocks(near: DataFrame) -> DataFrame:
+    """The nearer neighbour of each address, the one below on a tie: ``address, block_ord, geoname_id, distance``."""
+    below = F.col("address") - F.col("below")
+    above = F.col("above") - F.col("address")
+    take_below = F.col("below").isNotNull() & (F.col("above").isNull() | (below <= above))
+    sides = (("block_ord", "_below_ord", "_above_ord"), ("geoname_id", "_below_geo", "_above_geo"))
+    nearer = [F.when(take_below, F.col(b)).otherwise(F.col(a)).alias(name) for name, b, a in sides]
+    return near.select("address", *nearer, F.when(take_below, below).otherwise(above).alias("distance"))
 
 
 def nearest_block_for_misses(spark: SparkSession, root: str, date=None) -> DataFrame:
@@ -222,15 +235,5 @@ def nearest_block_for_misses(spark: SparkSession, root: str, date=None) -> DataF
     """
     d = date_or_newest(spark, root, date)
     g, near = gap_neighbors(spark, root, d)
-    db = F.col("address") - F.col("below")
-    da = F.col("above") - F.col("address")
-    take_below = F.col("below").isNotNull() & (F.col("above").isNull() | (db <= da))
-    answer = near.select(
-        "address",
-        F.when(take_below, F.col("_below_ord")).otherwise(F.col("_above_ord")).alias("block_ord"),
-        F.when(take_below, db).otherwise(da).alias("distance"),
-    )
+    answer = nearest_blocks(near).drop("geoname_id")
     return lookup_join(g, answer, ["address"], "left").select("request_id", "address", "block_ord", "distance")
-
-
-FULL_RANGE = (0, MAX_ADDRESS)

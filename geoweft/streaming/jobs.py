@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_folder
 from ..sources.tables import read_lookups
+from . import alerts as A
 from . import lookups as L
 
 
@@ -47,6 +48,13 @@ def stream_country_window_counts(spark: SparkSession, root: str, work: str | Non
     return L.window_counts(spark, f"{work}/requests")
 
 
+def coverage_alerts(spark: SparkSession, root: str, work: str | None = None, hours: int = 24) -> DataFrame:
+    """Hours in which a country's share of uncovered lookups exceeds its median of the ``hours`` before."""
+    work = work or work_folder(spark, "coverage_alerts")
+    L.run_batches(L.lookup_stream(spark, root), A.alert_batches(root, f"{work}/counts", f"{work}/changes", hours), f"{work}/checkpoint")
+    return A.alerts(A.all_counts(spark, f"{work}/counts"), hours)
+
+
 def incremental_geolocate(spark: SparkSession, root: str, work: str | None = None, runs: int = 3) -> DataFrame:
     """Scheduled incremental runs over the whole table, one repeated; returns the appended table.
 

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from geoweft.operators.ranges import build_block_index, cidr_cover, complement_ranges, maximal_runs
+from geoweft.operators.ranges import build_block_index, cidr_cover, complement_ranges, containing_ranges, maximal_runs
 
 D = dt.date(2026, 12, 1)
 SCHEMA = "ord bigint, snapshot_date date, network string, geoname_id bigint, latitude double, longitude double, accuracy_radius int"
@@ -132,3 +132,18 @@ def test_index_of_several_snapshots_at_once(spark):
         per.setdefault(r.snapshot_date, []).append((r.range_lo, r.range_hi, r.w.ord))
     assert sorted(per[D]) == brute_runs(a)
     assert sorted(per[d2]) == brute_runs(b)
+
+
+def test_points_under_a_short_prefix_are_not_shuffled_by_it(spark):
+    """Every point lies in the /0 range; the /24 and the repeated /8 hold some of them."""
+    blocks = spark.createDataFrame([(1, 0, 0), (2, 9 << 24, 8), (3, 9 << 24, 8), (4, 9 << 24, 24)], "ord bigint, range_lo bigint, prefix_len int")
+    addresses = [5, (9 << 24) + 7, (9 << 24) + 70_000]
+    pairs = containing_ranges(spark.createDataFrame([(a,) for a in addresses], "address bigint"), blocks, "address")
+    got = sorted((r.address, r.ord) for r in pairs.collect())
+    assert got == [(addresses[0], 1), *[(addresses[1], o) for o in (1, 2, 3, 4)], *[(addresses[2], o) for o in (1, 2, 3)]]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = containing_ranges(spark.createDataFrame([(5,)], "address bigint"), blocks, "address")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan

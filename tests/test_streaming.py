@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics
 import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from geoweft.operators.places import newest_complete_date
+from geoweft.plans.address_space import nearest_block_for_misses
 from geoweft.plans.geolocation import geolocate_lookups, geolocated, lookups_by_status
 from geoweft.plans.traffic import dedupe_lookups
-from geoweft.sources.tables import read_lookups
+from geoweft.sources.tables import on_date, read_blocks, read_lookups, read_places
 from geoweft.streaming import jobs as S
 from geoweft.streaming import lookups as L
 
@@ -88,3 +92,40 @@ def test_incremental_runs_add_each_row_once(spark, sf0001):
     a = [(r.request_id, r.status, r.city_name) for r in got.collect()]
     b = [(r.request_id, r.status, r.city_name) for r in expected.collect()]
     assert_same_rows(a, b)
+
+
+def test_coverage_alerts_equal_plain_python_across_a_restart(spark, data_root):
+    odd = f"{data_root}/odd"
+    names = {r.ord: r.country_name for r in geolocate_countries(spark, odd)}
+    nearest = {r.address: r.block_ord for r in nearest_block_for_misses(spark, odd).collect()}
+    counts = {}
+    for r in geolocated(spark, odd).filter("address IS NOT NULL").select("address", "status", "block_ord", F.date_trunc("hour", "event_time").alias("h")).collect():
+        missed = r.status == "no_block"
+        cell = counts.setdefault((names.get(nearest[r.address] if missed else r.block_ord), r.h), [0, 0])
+        cell[0] += 1
+        cell[1] += missed
+    expected = []
+    for (country, hour), (answers, missed) in counts.items():
+        hours = [counts.get((country, hour - dt.timedelta(hours=i))) for i in range(1, 25)]
+        shares = [c[1] / c[0] for c in hours if c]
+        if shares and missed / answers > statistics.median(shares) + 1e-9:
+            expected.append((hour, country, answers, missed, missed / answers, statistics.median(shares)))
+    root, parts = _table_copy(spark, odd)
+    work = tempfile.mkdtemp(prefix="geoweft-alerts-")
+    _land(parts[:2], root)
+    S.coverage_alerts(spark, root, work)
+    _land(parts[2:], root)
+    assert_same_rows([tuple(r) for r in S.coverage_alerts(spark, root, work).collect()], expected)
+    # Following the changes batch by batch leads to the same alerts.
+    standing = {}
+    for r in spark.read.parquet(f"{work}/changes").orderBy("batch_id").collect():
+        standing[r.hour, r.country_name] = None if r.change == "withdrawn" else tuple(r)[3:7]
+    assert_same_rows([(*k, *v) for k, v in standing.items() if v], expected)
+
+
+def geolocate_countries(spark, root):
+    """Country name of every block of the newest complete date, by its ``ord``."""
+    date = newest_complete_date(read_blocks(spark, root), read_places(spark, root))
+    places = on_date(read_places(spark, root), date).filter("locale_code = 'de' AND geoname_id <> 0")
+    first = places.groupBy("geoname_id").agg(F.min_by("country_name", "ord").alias("country_name"))
+    return on_date(read_blocks(spark, root), date).join(first, "geoname_id").select("ord", "country_name").collect()
