@@ -21,6 +21,8 @@ from geoweft.sources.tables import read_table
 
 # A text less similar than this to every known language is not prose.
 MIN_LANGUAGE_SCORE = 0.1
+# Documents that share this percentage of their word shingles are copies of each other.
+COPY_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    copies = duplicate_groups(docs).filter(~F.col("kept")).select(F.col("row").alias("_row"))
+    copies = duplicate_groups(docs, percent=COPY_PERCENT).filter(~F.col("kept")).select(F.col("row").alias("_row"))
     return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(copies, "_row", "left_anti").select(*docs.columns)
 
 

@@ -20,6 +20,15 @@ def test_stages_keep_the_columns_and_most_documents(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
 
 
+def test_copies_of_four_fifths_similarity_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    edited = [*words[:50], "other", *words[51:80], "another", *words[81:]]
+    # 100 shingles each, of which 90 are shared: 90 / 110 = 0.818.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "something else")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("job", [queries.document_quality, queries.document_languages])
 def test_held_out_accuracy(spark, sf001, job):
     found = job(spark, sf001)
