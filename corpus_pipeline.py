@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweft.llm.language import UNKNOWN, identify_languages, learn_languages
 from geoweft.llm.line_dedup import remove_repeated_runs
-from geoweft.llm.neardup import duplicate_groups
+from geoweft.llm.neardup import drop_near_duplicates
 from geoweft.llm.packing import pack_documents
 from geoweft.llm.quality import THRESHOLD, learn_quality, score_quality
 from geoweft.session import work_folder
@@ -46,9 +46,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = duplicate_groups(docs, percent=COPY_PERCENT).filter(~F.col("kept")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(copies, "_row", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that of the smallest id."""
+    return drop_near_duplicates(docs, COPY_PERCENT)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def find_links(sets: list[np.ndarray], sketches: np.ndarray, blocks: np.ndarray,
 
 
 def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK) -> DataFrame:
-    """doc_id, n_shingles, component_id, kept and row, one row per row of ``docs``.
+    """doc_id, n_shingles, component_id, kept, row and stays, one row per row of ``docs``.
 
     component_id is the smallest doc_id reachable over links of at least
     ``percent`` per cent similarity, and kept marks that document.  Texts
@@ -135,6 +135,8 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK) ->
     the smallest; a group of such rows has a null component_id and kept is
     true for texts without a doc_id, which nothing else stands for.  ``row`` is
     the hash of doc_id and text, which tells the rows of a doc_id apart.
+    ``stays`` marks one ``row`` of each group: that of the smallest doc_id and,
+    among its rows, the smallest hash.
     """
     docs = docs.select("text", "doc_id", F.xxhash64("doc_id", "text").alias("row"))
 
@@ -154,12 +156,29 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK) ->
     labels = component_labels(links, "a", "b").select(F.col("node").alias("class"), F.col("component_id").alias("_group"))
     members = rows.select("doc_id", "row", "n_shingles", "class").join(labels, "class", "left").withColumn("_group", F.coalesce("_group", "class"))
     members = materialize(members)
-    smallest = members.filter(F.col("_group").isNotNull()).groupBy("_group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_n"))
-    shared = smallest.filter(F.col("_n") > 1).select("_group", "component_id", F.lit(True).alias("_shared"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    smallest = members.filter(F.col("_group").isNotNull()).groupBy("_group").agg(first.alias("_first"), F.count("*").alias("_n"))
+    shared = smallest.filter(F.col("_n") > 1).select("_group", F.col("_first.doc_id").alias("component_id"), F.col("_first.row").alias("_row"), F.lit(True).alias("_shared"))
     joined = members.join(shared, "_group", "left")
     component = F.when(F.col("_shared"), F.col("component_id")).otherwise(F.col("doc_id"))
     kept = F.coalesce(F.col("doc_id") == component, F.col("doc_id").isNull())
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "row")
+    stays = F.coalesce(F.col("row") == F.col("_row"), F.lit(True))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "row", stays.alias("stays"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int) -> DataFrame:
+    """One row of ``docs`` per near-duplicate group, that of the smallest doc_id; null ids come last.
+
+    Rows equal in doc_id and text count as one document, also without a word.
+    """
+    groups = duplicate_groups(docs, percent)
+    marks = groups.groupBy(F.col("row").alias("_row")).agg(F.min("stays").alias("_stays"), F.count("*").alias("_n"))
+    marks = materialize(marks.filter(~F.col("_stays") | (F.col("_n") > 1)).select("_row", "_stays"))
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    single = keyed.join(marks, "_row", "left_anti")
+    # Only rows that were delivered more than once are compared by their text.
+    repeated = keyed.join(marks.filter("_stays"), "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def _links(docs: DataFrame, rows: DataFrame, percent: int, block: int) -> DataFrame:

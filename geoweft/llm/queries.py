@@ -54,7 +54,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return duplicate_groups(read_table(spark, sf_dir, "documents")).drop("row")
+    return duplicate_groups(read_table(spark, sf_dir, "documents")).drop("row", "stays")
 
 
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

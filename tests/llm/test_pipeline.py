@@ -29,6 +29,17 @@ def test_copies_of_four_fifths_similarity_are_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(5, text), (5, text), (5, text + " end"), (None, text), (None, text), (7, text)]  # one document, delivered in several ways
+    rows += [(None, "only without an id")] * 2 + [(None, "also without an id"), (8, ""), (8, ""), (9, None), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len([r for r in kept if r[0] == 5 and r[1].startswith(text)]) == 1
+    rest = [r for r in kept if r[0] != 5]
+    assert sorted(rest, key=str) == sorted([(None, "only without an id"), (None, "also without an id"), (8, ""), (9, None), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("job", [queries.document_quality, queries.document_languages])
 def test_held_out_accuracy(spark, sf001, job):
     found = job(spark, sf001)
