@@ -19,8 +19,6 @@ from geoweft.llm.quality import THRESHOLD, learn_quality, score_quality
 from geoweft.session import work_folder
 from geoweft.sources.tables import read_table
 
-# A text less similar than this to every known language is not prose.
-MIN_LANGUAGE_SCORE = 0.1
 # Documents that share this percentage of their word shingles are copies of each other.
 COPY_PERCENT = 80
 
@@ -32,9 +30,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language and set ``lang`` of the others to the one found."""
-    found = identify_languages(docs, learn_languages(docs, F.lit(True)))
-    found = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    """Drop documents in no known language and set ``lang`` of the others to the one found.
+
+    If no document has a language to learn from, all stay as they are.
+    """
+    profiles = learn_languages(docs, F.lit(True))
+    if not profiles.languages:
+        return docs
+    found = identify_languages(docs, profiles)
+    found = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= F.col("lang_chance")))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -23,6 +23,10 @@ DIMENSIONS = 1024
 # Letters are hashed into this many vectors; 0 stands for everything between words.
 LETTERS = 1024
 UNKNOWN = "und"
+# Texts of foreign letters or random ones rarely have a higher cosine with any language, however long they are.
+CHANCE = 0.1
+# With fewer different trigrams than this, prose may score as low as that.
+TELLING_TRIGRAMS = 50
 
 _TABLES: dict[str, np.ndarray] = {}
 
@@ -55,6 +59,17 @@ def bundle(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total
 
 
+def chance_score(counts: np.ndarray) -> float:
+    """The score below which a text with these trigram counts is no better than chance.
+
+    The cosine of prose grows with its trigrams, and repeated ones add little.
+    It is 0 for texts too short to tell, and rises to ``CHANCE`` at twice
+    ``TELLING_TRIGRAMS``.
+    """
+    different = counts.sum() ** 2 / max((counts**2).sum(), 1)
+    return CHANCE * float(np.clip(different / TELLING_TRIGRAMS - 1, 0, 1))
+
+
 @dataclass
 class LanguageProfiles:
     """One unit vector per language."""
@@ -62,15 +77,15 @@ class LanguageProfiles:
     languages: list[str]
     prototypes: np.ndarray
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The most similar language and its cosine; ``und`` and 0 without a letter or a learned language."""
+    def identify(self, text: str | None) -> tuple[str, float, float]:
+        """The most similar language, its cosine and the text's chance score; ``und`` and 0 without a letter or a learned language."""
         codes, counts = trigrams(text)
         if not len(codes) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         vector = bundle(codes, counts)
         cosines = self.prototypes @ vector / max(np.linalg.norm(vector), 1e-12)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(np.clip(cosines[best], 0, 1))
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), chance_score(counts)
 
 
 def learn_languages(docs: DataFrame, usable: Column) -> LanguageProfiles:
@@ -104,18 +119,20 @@ def learn_languages(docs: DataFrame, usable: Column) -> LanguageProfiles:
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """All columns of ``docs`` and ``lang_pred``, ``lang_score``, which replace columns of those names.
+    """All columns of ``docs`` and ``lang_pred``, ``lang_score``, ``lang_chance``, which replace columns of those names.
 
-    Whole texts are read.  Null texts and texts without a letter get ``und``
+    Whole texts are read.  A text that scores below ``lang_chance`` is no more
+    like the language than unrelated letters of that length.  Null texts and texts without a letter get ``und``
     and score 0.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = docs.drop("lang_pred", "lang_score", "lang_chance")
     rest = [c for c in docs.columns if c != "text"]
-    schema = docs.select("text", *rest).schema.add("lang_pred", "string").add("lang_score", "double")
+    schema = docs.select("text", *rest).schema.add("lang_pred", "string").add("lang_score", "double").add("lang_chance", "double")
 
     def convert(part: pa.RecordBatch) -> dict:
         found = [profiles.identify(t) for t in part.column(0).to_pylist()]
         columns = dict(zip(part.schema.names, part.columns))
-        return columns | {"lang_pred": pa.array([f[0] for f in found], pa.string()), "lang_score": pa.array([f[1] for f in found], pa.float64())}
+        scores = {c: pa.array([f[i] for f in found], pa.float64()) for i, c in ((1, "lang_score"), (2, "lang_chance"))}
+        return columns | {"lang_pred": pa.array([f[0] for f in found], pa.string())} | scores
 
-    return map_texts(docs.select("text", *rest), convert, schema).select(*docs.columns, "lang_pred", "lang_score")
+    return map_texts(docs.select("text", *rest), convert, schema).select(*docs.columns, "lang_pred", "lang_score", "lang_chance")

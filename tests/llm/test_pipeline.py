@@ -1,6 +1,7 @@
 """The pipeline's stages over the smallest tables, and over documents with odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from geoweft.llm import queries
@@ -40,6 +41,22 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(rest, key=str) == sorted([(None, "only without an id"), (None, "also without an id"), (8, ""), (9, None), (None, None)], key=str)
 
 
+def test_short_clean_texts_have_a_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    short = ["Von.", "Yes.", "Bring a warm jumper.", "Zwei Vögel zwitschern.", "Quick fix works."]
+    foreign = "съешь же ещё этих мягких французских булок да выпей чаю, широкая электрификация южных губерний даст мощный толчок подъёму сельского хозяйства"
+    rows = [(-1 - i, t, None) for i, t in enumerate([*short, foreign])]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(spark.createDataFrame(rows, docs.schema)), sf001)
+    missing = docs.filter(F.col("text").rlike("[a-z]")).join(kept, "doc_id", "left_anti")
+    assert missing.count() == 0
+    assert sorted(r.doc_id for r in kept.filter("doc_id < 0").collect()) == [-5, -4, -3, -2, -1]
+
+
+def test_all_documents_stay_without_a_known_language(spark):
+    docs = spark.createDataFrame([(1, "A clean text.", None), (2, "", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+
+
 @pytest.mark.parametrize("job", [queries.document_quality, queries.document_languages])
 def test_held_out_accuracy(spark, sf001, job):
     found = job(spark, sf001)
