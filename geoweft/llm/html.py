@@ -33,7 +33,7 @@ STOP_WORDS = frozenset(
 )
 # Elements whose text is never part of a page's article.
 SIDE_TAGS = frozenset("nav footer aside form button select label dialog menu noscript".split())
-# Words in a class, id or role that mark menus, adverts, notices, forms and comments.
+# Classes, ids and roles that mark menus, adverts, notices, forms and comments.
 SIDE_NAMES = frozenset(
     """
     ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer
@@ -43,6 +43,10 @@ SIDE_NAMES = frozenset(
 )
 # Page heads are left out too, unless they stand inside the article.
 HEAD_NAMES = frozenset("header masthead".split())
+# Such names also stand behind the place they take on the page and before a part of theirs: site-footer, comment-list.
+# Other compounds describe the element or its surroundings: has-sidebar, category-social, comments-open.
+PLACES = "article blog bottom entry global main page post primary secondary site top"
+PARTS = "area bar block box button buttons container group icons inner item items links list posts section text title unit wrap wrapper"
 MAIN_TAGS = frozenset("article main".split())
 INLINE_TAGS = frozenset(
     """
@@ -64,6 +68,14 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidde
 _WORD = re.compile(r"[a-z]+")
 
 
+def _compounds(names: frozenset[str]) -> re.Pattern:
+    places, own, parts = ("|".join(sorted(x)) for x in (PLACES.split(), names, PARTS.split()))
+    return re.compile(f"(?:(?:{places})-)*(?:{own})(?:-(?:{own}|{parts}))*")
+
+
+_SIDE, _HEAD = _compounds(SIDE_NAMES), _compounds(HEAD_NAMES)
+
+
 @dataclass
 class Block:
     """White-space normalized text, the characters of it inside links, and where it stands."""
@@ -79,15 +91,15 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     words: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool]] = []
-    side = main = in_link = False
+    stack: list[tuple[str, bool, bool, bool]] = []
+    side = named = main = in_link = False
     breaks = 0
 
     def close() -> None:
         nonlocal words, linked
         text = " ".join(unescape("".join(words)).split())
         if text:
-            blocks.append(Block(text, min(linked, len(text)), side, main))
+            blocks.append(Block(text, min(linked, len(text)), side or named, main))
         words, linked = [], 0
 
     def add(text: str) -> None:
@@ -124,20 +136,22 @@ def page_blocks(html: str) -> list[Block]:
                 if stack[depth][0] == tag:
                     close()
                     del stack[depth:]
-                    side, main = stack[-1][1:] if stack else (False, False)
+                    side, named, main = stack[-1][1:] if stack else (False, False, False)
                     break
             continue
         if tag in ("html", "body", "p", "li", "td", "th", "tr", "dt", "dd", "option") or inline:
             if not m[4] or tag in ("html", "body"):
                 continue
-        names = {w for v in _NAMES.findall(m[4]) for w in _WORD.findall(v.lower())}
-        aside = tag in SIDE_TAGS or bool(names & SIDE_NAMES) or bool(_HIDDEN.search(m[4]))
-        aside = aside or (not main and (tag == "header" or bool(names & HEAD_NAMES)))
-        if inline and not aside:
+        names = [_WORD.findall(t) for v in _NAMES.findall(m[4]) for t in v.lower().split()]
+        whole = ["-".join(n) for n in names]
+        aside = tag in SIDE_TAGS or bool(_HIDDEN.search(m[4])) or (not main and tag == "header")
+        # A name alone never excludes an article, nor does that of a wrapper exclude the page's main element.
+        marked = tag not in MAIN_TAGS and any(_SIDE.fullmatch(n) or (not main and _HEAD.fullmatch(n)) for n in whole)
+        if inline and not aside and not marked:
             continue
         close()
-        stack.append((tag, side or aside, main or tag in MAIN_TAGS or "main" in names))
-        side, main = stack[-1][1:]
+        stack.append((tag, side or aside, marked or (named and tag != "main"), main or tag in MAIN_TAGS or any("main" in n for n in names)))
+        side, named, main = stack[-1][1:]
     add(html[at:])
     close()
     return blocks

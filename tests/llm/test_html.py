@@ -1,5 +1,7 @@
 """Article extraction on small pages written for these tests."""
 
+import pytest
+
 from geoweft.llm.html import extract_pages, main_text
 
 LONG = "The keeper of the old lighthouse wrote in his book that the ships had all come home before the storm reached the coast."
@@ -21,6 +23,26 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"Title\n\n{LONG}\n\nA short line.\n\n{OTHER}"
 
 
+@pytest.mark.parametrize(
+    "element",
+    [
+        'article class="post category-social"',
+        'article class="share"',
+        'div class="content has-sidebar"',
+        'div class="post comments-open" id="post-12"',
+        'main class="no-comments"',
+        'main id="search"',
+    ],
+)
+def test_names_that_only_describe_an_article(element):
+    tag = element.split()[0]
+    page = f"""<div class="site-header">{OTHER}</div><{element}><p>{LONG}</p><ol class="comment-list"><li>{OTHER}</li></ol></{tag}>
+    <div class="sidebar widget-area">{OTHER}</div><div id="site-footer">{OTHER}</div>"""
+    assert main_text(page) == LONG
+    assert main_text(f'<div class="widget"><main><p>{LONG}</p></main></div>') == LONG
+    assert main_text(f'<article><p>{LONG}</p></article><div class="comments"><article class="comment">{OTHER}</article></div>') == LONG
+
+
 def test_low_stop_word_density_and_broken_markup():
     junk = "THTHER!! ONERSTAN!! ONING!! " * 8
     assert main_text(f"<nav><a href='/x'>x</a></nav><article><h1>T</h1><p>{junk}") == f"T\n\n{junk.strip()}"
