@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .texts import map_texts, word_hashes
 
-# Bounds of the sample that the model is fitted on.
+# Bounds of the sample that the model is fitted on: documents, and lines of each.
 TRAIN_DOCUMENTS = 6_000
 TRAIN_LINES = 32
 THRESHOLD = 0.3
@@ -140,22 +140,31 @@ def fit_lines(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, step
     return LineModel(theta[:-1], float(theta[-1]))
 
 
+def line_run(text: str | None, place: int, lines: int) -> str:
+    """``lines`` consecutive lines of a text, from the one that the hash ``place`` picks; all of a shorter text."""
+    every = (text or "").split("\n")
+    start = place % max(len(every) - lines + 1, 1)
+    return "\n".join(every[start : start + lines])
+
+
 def learn_quality(
     docs: DataFrame, labels: DataFrame, usable: Column, documents: int = TRAIN_DOCUMENTS, lines: int = TRAIN_LINES
 ) -> LineModel:
     """Fit a model on ``labels`` (doc_id, quality) where ``usable`` holds.
 
     The sample is bounded: at most ``documents`` labelled documents, chosen by
-    a hash of their id, and the first ``lines`` lines of each.
+    a hash of their id, and ``lines`` lines of each.  They are a run from a
+    hashed place in the whole text, so all parts of texts are learned from.
     """
     chosen = labels.filter(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     chosen = chosen.groupBy("doc_id").agg(F.max("quality").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.select("text", "doc_id").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"))
+    sample = docs.select("text", "doc_id").join(F.broadcast(chosen), "doc_id")
+    sample = sample.select("text", F.col("label").cast("int"), F.xxhash64(F.lit("place"), "doc_id").alias("place"))
 
     def convert(part: pa.RecordBatch) -> dict:
-        heads = ["\n".join((t or "").split("\n", lines)[:lines]) for t in part.column(0).to_pylist()]
-        features, counts, _ = line_features(heads)
+        runs = [line_run(t, place, lines) for t, place in zip(part.column(0).to_pylist(), part.column(2).to_pylist())]
+        features, counts, _ = line_features(runs)
         cut = np.split(features.astype(np.float32), np.cumsum(counts)[:-1])
         return {"features": [c.tobytes() for c in cut], "label": part.column(1)}
 

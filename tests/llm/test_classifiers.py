@@ -25,6 +25,15 @@ def test_forward_backward_equals_enumeration():
         at += n
 
 
+def test_lines_late_in_long_documents_are_learned(spark):
+    clean, junk = "The quiet river runs past the old mill and the garden.", "### $$$ ||| BUY!! BUY!! 999 ###"
+    rows = [(i, "\n".join([clean] * 40 + [junk] * 400 * (i % 2) + [clean] * 400 * (1 - i % 2))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, quality int")
+    good, bad = learn_quality(docs, labels, F.lit(True)).score(["\n".join([x] * 20) for x in (clean, junk)])
+    assert good > 0.7 and bad < 0.3
+
+
 ODD = [(1, None, None, 9), (1, "", "xx", None), (None, "12 34 !!", "xx", 1), (2, "word " * 60_000, None, 1), (3, "\n\n\n", None, 2)]
 
 
