@@ -19,15 +19,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..operators.ranges import materialize
 from .texts import map_texts
 
 MIN_WORDS = 50
-# First ranks are counted within so many equal ranges of hash values.
-HASH_RANGES = 1 << 12
+# Ranks are counted within so many equal ranges of hash values or of earlier ranks.
+RANGES = 1 << 12
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -53,25 +53,42 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return map_texts(docs, convert, "doc_id long, key long, line int, hash binary, ahead int, back int")
 
 
+def _before(window: WindowSpec) -> Column:
+    """The sum of ``n`` over the earlier rows of a window."""
+    return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def _first_ranks(lines: DataFrame) -> DataFrame:
     """Each distinct repeated line with its rank: the number of places whose line has a smaller hash."""
     counts = lines.groupBy("hash").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     part = F.conv(F.substring(F.hex("hash"), 1, 3), 16, 10).cast("int")
     counts = materialize(counts.withColumn("part", part))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = counts.groupBy("part").agg(F.sum("n").alias("n"))  # HASH_RANGES rows at most
-    parts = parts.select("part", before(Window.orderBy("part")).alias("base"))
-    counts = counts.select("hash", "part", before(Window.partitionBy("part").orderBy("hash")).alias("own"))
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n"))  # RANGES rows at most
+    parts = parts.select("part", _before(Window.orderBy("part")).alias("base"))
+    counts = counts.select("hash", "part", _before(Window.partitionBy("part").orderBy("hash")).alias("own"))
     return counts.join(F.broadcast(parts), "part").select("hash", (F.col("base") + F.col("own")).alias("rank"))
 
 
-def _double(ranks: DataFrame, step: int) -> DataFrame:
+def _pair_ranks(counts: DataFrame, places: int) -> DataFrame:
+    """``counts`` (rank, second, n) with ``new``, the rank of each pair; ranks are at most ``places``.
+
+    One first half, such as an empty line, can precede most other lines, so
+    its second halves are counted in ranges whose totals are summed apart.
+    """
+    counts = materialize(counts.withColumn("part", F.floor(F.col("second") / (places // RANGES + 1)).cast("int")))
+    parts = counts.groupBy("rank", "part").agg(F.sum("n").alias("n"))  # RANGES rows per rank at most
+    parts = parts.select("rank", "part", _before(Window.partitionBy("rank").orderBy("part")).alias("base")).filter(F.col("base") > 0)
+    counts = counts.select("rank", "second", "n", "part", _before(Window.partitionBy("rank", "part").orderBy("second")).alias("own"))
+    new = F.col("rank") + F.coalesce("base", F.lit(0)) + F.col("own")
+    return counts.filter(F.col("n") > 1).join(parts, ["rank", "part"], "left").select("rank", "second", "n", new.alias("new"))
+
+
+def _double(ranks: DataFrame, step: int, places: int) -> DataFrame:
     """Ranks of runs of ``2 * step`` lines from the ranks of runs of ``step``; unique runs are left out."""
     second = ranks.select("key", (F.col("line") - step).alias("line"), F.col("rank").alias("second"))
     pairs = materialize(ranks.join(second, ["key", "line"]))
     counts = pairs.groupBy("rank", "second").agg(F.count("*").alias("n"))
-    smaller = Window.partitionBy("rank").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    named = counts.withColumn("new", F.col("rank") + F.coalesce(F.sum("n").over(smaller), F.lit(0))).filter(F.col("n") > 1)
+    named = _pair_ranks(counts, places)
     return materialize(pairs.join(named.drop("n"), ["rank", "second"]).select("doc_id", "key", "line", F.col("new").alias("rank")))
 
 
@@ -98,6 +115,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = runs.union(ranks.select("key", F.col("line") - F.col("back") + 1, "back")).filter(F.col("lines") > 0).distinct()
     runs = materialize(runs)
     longest = runs.agg(F.max("lines").alias("n")).first().n or 0
+    places = ranks.agg(F.max("rank").alias("n")).first().n or 0
     found = runs.limit(0)
     step = 1
     while step <= longest:
@@ -105,7 +123,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         found = found.union(_later_copies(current, ranks, step))
         step *= 2
         if step <= longest:
-            ranks = _double(ranks, step // 2)
+            ranks = _double(ranks, step // 2, places)
     return found
 
 

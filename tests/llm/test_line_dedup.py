@@ -2,7 +2,7 @@
 
 import random
 
-from geoweft.llm.line_dedup import remove_repeated_runs
+from geoweft.llm.line_dedup import RANGES, _pair_ranks, remove_repeated_runs
 
 
 def _expected(rows, min_words):
@@ -40,6 +40,19 @@ def test_matches_brute_force(spark):
         assert got == _expected(rows, min_words)
 
 
+def test_second_halves_of_one_line_are_ranked_in_ranges(spark):
+    rng = random.Random(4)
+    pairs = sorted({(rank, rng.randrange(20 * RANGES)): rng.randint(1, 3) for rank in [0] * 3000 + [90_000] * 5}.items())
+    counts = spark.createDataFrame([(a, b, n) for (a, b), n in pairs], "rank long, second long, n long")
+    expected = {(a, b, n, a + sum(m for (c, d), m in pairs if c == a and d < b)) for (a, b), n in pairs if n > 1}
+    found = _pair_ranks(counts, 20 * RANGES)
+    assert {tuple(r) for r in found.collect()} == expected
+    # No window holds all second halves of a line.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    orders = [x.split("windowspecdefinition(")[1] for x in plan.split("\n") if "windowspecdefinition(" in x and "second" in x.split("windowspecdefinition(")[1].split("ASC")[0]]
+    assert orders and all("part#" in x.split("second#")[0] for x in orders)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "\n".join(f"line number {i} of this text" for i in range(20))
     docs = spark.createDataFrame([(1, text, 0)] * 2 + [(None, text, 0), (2, "other", 0)], "doc_id long, text string, key int")
