@@ -32,7 +32,7 @@ MASK = np.int64(0x7FFFFFFFFFFFFFFF)
 SLOT_BITS = 18
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable stand-in of every byte value: itself if visible in Latin-1, else the next code point from 256."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
@@ -65,7 +65,7 @@ class WordBpe:
         self.tokens = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = np.array([vocab[s] for s in symbols], np.int64)
         self.last = np.array([vocab[s + suffix] for s in symbols], np.int64)
         pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], np.int64)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .alignment import align_tokenizers
 from .bpe import encode_and_decode
 from .embeddings import embedding_groups
 from .fingerprints import edited_fingerprints
@@ -19,6 +20,9 @@ from .line_dedup import remove_repeated_runs
 from .neardup import duplicate_groups
 from .packing import pack_documents
 from .quality import THRESHOLD, learn_quality, score_quality
+from .spelling import spelling_variants
+from .toxicity import THRESHOLD as TOXIC
+from .toxicity import learn_toxicity, score_toxicity
 from .warc import archive_pages, read_records
 
 
@@ -83,3 +87,22 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives and read every record back by its offset."""
     return read_records(archive_pages(read_table(spark, sf_dir, "pages"))).drop("payload")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in the corpus."""
+    return align_tokenizers(read_table(spark, sf_dir, "documents"))
+
+
+def grouped_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All frequent words with their most likely right form."""
+    return spelling_variants(read_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones; the rest is held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"), remainder(5) != 0)
+    held_out = F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out")
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select("doc_id", held_out, score.alias("score"), (score >= TOXIC).cast("int").alias("predicted"))

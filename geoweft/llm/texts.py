@@ -39,13 +39,13 @@ def slices(batch: pa.RecordBatch, text: int = 0, limit: int = SLICE_BYTES) -> It
         start = end
 
 
-def map_texts(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str, text: int = 0) -> DataFrame:
-    """``df`` through ``convert``, which turns a slice of rows into the columns of ``schema``."""
+def map_texts(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str, text: int = 0, limit: int = SLICE_BYTES) -> DataFrame:
+    """``df`` through ``convert``, which turns a slice of rows (see ``slices``) into the columns of ``schema``."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 yield pa.RecordBatch.from_pydict(convert(part))
 
     return df.mapInArrow(run, schema)
