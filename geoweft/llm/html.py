@@ -55,11 +55,22 @@ INLINE_TAGS = frozenset(
     """.split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose end tag may be missing, and the start tags that end them; any block ends a paragraph.
+IMPLIED_ENDS = {
+    "li": frozenset(["li"]),
+    "dt": frozenset(["dt", "dd"]),
+    "dd": frozenset(["dt", "dd"]),
+    "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
+    "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
+    "tr": frozenset(["tr", "tbody", "tfoot"]),
+}
+# Classes and ids of the element that holds a page's main text.
+MAIN_NAMES = frozenset("main main-content main-article main-text content-main site-main page-main".split())
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|textarea|title|svg|math|iframe|object|audio|video|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
+    |<(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>
     |<[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
@@ -95,6 +106,17 @@ def page_blocks(html: str) -> list[Block]:
     side = named = main = in_link = False
     breaks = 0
 
+    def ended_by(start: str) -> int:
+        """The depth to which a start tag ends open elements that lack their end tag."""
+        depth = len(stack)
+        for at in range(len(stack) - 1, -1, -1):
+            tag = stack[at][0]
+            if start in IMPLIED_ENDS.get(tag, ()) or (tag == "p" and start not in INLINE_TAGS):
+                depth = at
+            elif tag not in INLINE_TAGS and tag not in IMPLIED_ENDS:
+                break
+        return depth
+
     def close() -> None:
         nonlocal words, linked
         text = " ".join(unescape("".join(words)).split())
@@ -134,23 +156,26 @@ def page_blocks(html: str) -> list[Block]:
         if ends:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
-                    close()
+                    if stack[depth][1:] != (stack[depth - 1][1:] if depth else (False, False, False)):
+                        close()
                     del stack[depth:]
                     side, named, main = stack[-1][1:] if stack else (False, False, False)
                     break
             continue
-        if tag in ("html", "body", "p", "li", "td", "th", "tr", "dt", "dd", "option") or inline:
-            if not m[4] or tag in ("html", "body"):
-                continue
+        if tag in ("html", "body"):
+            continue
+        depth = ended_by(tag)
+        if depth < len(stack):
+            del stack[depth:]
+            side, named, main = stack[-1][1:] if stack else (False, False, False)
         names = [_WORD.findall(t) for v in _NAMES.findall(m[4]) for t in v.lower().split()]
         whole = ["-".join(n) for n in names]
         aside = tag in SIDE_TAGS or bool(_HIDDEN.search(m[4])) or (not main and tag == "header")
         # A name alone never excludes an article, nor does that of a wrapper exclude the page's main element.
         marked = tag not in MAIN_TAGS and any(_SIDE.fullmatch(n) or (not main and _HEAD.fullmatch(n)) for n in whole)
-        if inline and not aside and not marked:
-            continue
-        close()
-        stack.append((tag, side or aside, marked or (named and tag != "main"), main or tag in MAIN_TAGS or any("main" in n for n in names)))
+        if not inline or aside or marked:
+            close()
+        stack.append((tag, side or aside, marked or (named and tag != "main"), main or tag in MAIN_TAGS or not MAIN_NAMES.isdisjoint(whole)))
         side, named, main = stack[-1][1:]
     add(html[at:])
     close()
@@ -173,7 +198,9 @@ def decide(block: Block, has_main: bool) -> bool | None:
 def main_text(html: str | None) -> str:
     """The article of a page: its good blocks joined by an empty line, or an empty text."""
     blocks = page_blocks(html or "")
-    has_main = any(b.main and not b.side for b in blocks)
+    # A main element with less text than the rest of the page holds does not hide that rest.
+    inside = sum(len(b.text) for b in blocks if b.main and not b.side)
+    has_main = inside > 0 and inside >= sum(len(b.text) for b in blocks if not b.main and decide(b, False))
     first = [decide(b, has_main) for b in blocks]
     decided = [i for i, label in enumerate(first) if label is not None and not blocks[i].side]
     good = []

@@ -51,6 +51,29 @@ def test_low_stop_word_density_and_broken_markup():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<h1 class="main-title">The storm</h1><div><p>{LONG}</p><p>{OTHER}</p></div>', f"The storm\n\n{LONG}\n\n{OTHER}"),
+        (f'<div><p class="promo">Buy now<p>{LONG}<p>{OTHER}</div>', f"{LONG}\n\n{OTHER}"),
+        (f'<ul><li class="share">Send<li>{LONG}<li><b>{OTHER}</ul>', f"{LONG}\n\n{OTHER}"),
+        (f'<div class="share"><span>Send</span> it <ul><li>on</li></ul> now</div><p>{LONG}</p>', LONG),
+        (f"<table><tr><td class=ad>Buy<td>{LONG}<tr><td>{OTHER}</table>", f"{LONG}\n\n{OTHER}"),
+        (f"<p title=it's>{LONG}</p><p title='it is'>{OTHER}</p>", f"{LONG}\n\n{OTHER}"),
+        (f'<p title="a > b">{LONG}</p><p data-x="never closed>{OTHER}</p>', f"{LONG}\n\n{OTHER}"),
+        (f'<div id="main"><p>{LONG}</p></div><div>{OTHER}</div>', LONG),
+        (f'<div id="main">A short introduction</div><div><p>{LONG}</p><p>{OTHER}</p></div>', f"A short introduction\n\n{LONG}\n\n{OTHER}"),
+    ],
+)
+def test_articles_are_not_lost(page, text):
+    assert main_text(page) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    assert main_text("<p " + "a=\"b\" " * 50_000) is not None
+    assert main_text(("<div><b>" + LONG) * 2_000).count(LONG) == 2_000
+
+
 def test_table_with_odd_rows(spark):
     rows = [(1, None, None, "clash"), (1, "u", "", None), (None, "u", f"<p>{LONG}é😀</p>", None), (2, "v", f"<p>{LONG}</p>" * 2000, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
