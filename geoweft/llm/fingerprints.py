@@ -7,7 +7,8 @@ with k chosen so that a text has roughly 64 to 128 chunks; texts of up to
 about twice each other's length share a block size and stay comparable.
 Repetitive texts have fewer distinct windows and so fewer cuts; they get a
 smaller k, until the signature has at least 32 characters.
-Signatures are compared by edit distance.
+Signatures are compared by edit distance, so their length is bounded: after
+``MOST_CHUNKS`` chunks, the last one takes the rest of the text.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from ..session import ship_package
 from .texts import mix64
 
 WINDOW = 7
-CHUNKS = 64
+CHUNKS, MOST_CHUNKS = 64, 512
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _WEIGHTS = mix64(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -39,11 +40,11 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(rolling: np.ndarray, k: int) -> str:
-    """One character per chunk; a chunk ends where the low ``k`` bits of the hash are zero."""
+    """One character per chunk, at most ``MOST_CHUNKS``; a chunk ends where the low ``k`` bits of the hash are zero."""
     mask = np.uint64((1 << k) - 1)
     ends = np.flatnonzero((rolling & mask) == 0)
     starts = np.concatenate(([0], ends + 1))
-    starts = starts[starts < len(rolling)]
+    starts = starts[starts < len(rolling)][:MOST_CHUNKS]
     chunks = np.add.reduceat(mix64(rolling), starts)
     return ALPHABET[(mix64(chunks) >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 

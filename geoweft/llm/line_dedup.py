@@ -128,14 +128,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """All columns of ``docs``, the text without later copies of repeated runs, and ``removed_lines``.
+    """All columns of ``docs``, the text without later copies of repeated runs, ``removed_lines`` and ``removed_share``.
 
     Lines are compared without surrounding white space.  The first copy, by
     doc_id, stays; nulls come first.  A null text stays null.  Rows equal in
-    doc_id and text count as one document.  A column named removed_lines is
-    replaced.
+    doc_id and text count as one document.  removed_share is the part of the
+    text's characters that went.  Columns of these two names are replaced.
     """
-    docs = docs.drop("removed_lines")
+    docs = docs.drop("removed_lines", "removed_share")
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     runs = repeated_runs(keyed.select("text", "doc_id", F.col("_key").alias("key")), min_words)
     marks = runs.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("start", "lines")).alias("_runs"))
@@ -144,20 +144,23 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     joined = keyed.join(marks, "_key", "left").select("text", "_starts", "_lines", *rest)
 
     def convert(part: pa.RecordBatch) -> dict:
-        texts, removed = part.column(0).to_pylist(), []
+        texts, removed, shares = part.column(0).to_pylist(), [], []
         for i, (starts, lengths) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
             if not starts:
                 removed.append(0)
+                shares.append(0.0)
                 continue
             lines = texts[i].split("\n")
             change = np.zeros(len(lines) + 1, np.int64)
             np.add.at(change, starts, 1)
             np.add.at(change, np.add(starts, lengths), -1)
             stays = np.cumsum(change)[:-1] == 0
-            texts[i] = "\n".join([x for x, s in zip(lines, stays) if s])
+            left = "\n".join([x for x, s in zip(lines, stays) if s])
+            shares.append(1 - len(left) / max(len(texts[i]), 1))
+            texts[i] = left
             removed.append(int((~stays).sum()))
         columns = {"text": pa.array(texts, pa.string())} | dict(zip(part.schema.names[3:], part.columns[3:]))
-        return columns | {"removed_lines": pa.array(removed, pa.int64())}
+        return columns | {"removed_lines": pa.array(removed, pa.int64()), "removed_share": pa.array(shares, pa.float64())}
 
-    schema = docs.select("text", *rest).schema.add("removed_lines", "long")
-    return map_texts(joined, convert, schema).select(*docs.columns, "removed_lines")
+    schema = docs.select("text", *rest).schema.add("removed_lines", "long").add("removed_share", "double")
+    return map_texts(joined, convert, schema).select(*docs.columns, "removed_lines", "removed_share")

@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from geoweft.llm.fingerprints import edited_fingerprints, fingerprint_text
+from pyspark.sql import functions as F
+
+from geoweft.llm.fingerprints import edited_fingerprints, fingerprint_text, likeness
 
 COLUMNS = "doc_id long, text string, fingerprint string"
 
@@ -36,3 +38,32 @@ def test_repeated_rows_and_empty_table(spark):
     rows = edited_fingerprints(same).collect()
     assert len(rows) == 4 and sum(r.near_next == 1 for r in rows) == 2
     assert edited_fingerprints(same.limit(0)).count() == 0
+
+
+def reference_likeness(a: str, b: str) -> float:
+    """Likeness by the textbook edit distance, for fingerprints of any block sizes."""
+
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            last, row[0] = row[0], i
+            for j, d in enumerate(y, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+        return row[-1]
+
+    signatures = [{int(k): fine, int(k) + 1: coarse} for k, fine, coarse in (f.split(":") for f in (a, b))]
+    pairs = [(signatures[0][k], signatures[1][k]) for k in signatures[0].keys() & signatures[1].keys()]
+    found = [1 - distance(x, y) / max(len(x), len(y)) for x, y in pairs if x and y]
+    return 1.0 if a == b else max(found, default=0.0)
+
+
+def test_likeness_equals_brute_force_and_repetitive_texts_stay_short(spark):
+    rng = random.Random(4)
+    text = " ".join(str(rng.random()) for _ in range(300))
+    texts = [text, text[:3000] + "edited" + text[3000:], text[: len(text) // 2], text * 2, text[:400], "", "a" * 1_000_000, "ab" * 400_000]
+    prints = [fingerprint_text(t) for t in texts]
+    assert all(len(p) < 1100 for p in prints)
+    rows = spark.createDataFrame([(a, b) for a in prints for b in prints], "a string, b string")
+    for r in rows.select("a", "b", likeness(F.col("a"), F.col("b")).alias("found")).collect():
+        assert abs(r.found - reference_likeness(r.a, r.b)) < 1e-9
+    assert reference_likeness(prints[0], prints[1]) > 0.9

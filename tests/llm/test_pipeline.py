@@ -30,6 +30,17 @@ def test_copies_of_four_fifths_similarity_are_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_no_scrap_of_a_copy_stays(spark):
+    lines = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(40)]
+    edited = [*lines[:20], "one line that only the second document holds, and nobody else", *lines[21:]]
+    own = [" ".join(f"v{i}x{j}" for j in range(12)) for i in range(40)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited)), (3, "\n".join(own + lines[:30]))]
+    kept = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates):
+        kept = stage(spark, kept, "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: rows[0][1], 3: "\n".join(own)}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(5, text), (5, text), (5, text + " end"), (None, text), (None, text), (7, text)]  # one document, delivered in several ways
