@@ -24,7 +24,10 @@ COPY_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model scores as bad."""
+    """Drop documents that the quality model scores as bad.
+
+    A null text counts as one empty line, and repeated rows are judged alike.
+    """
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
     return score_quality(docs, model).filter(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
 
@@ -32,7 +35,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language and set ``lang`` of the others to the one found.
 
-    If no document has a language to learn from, all stay as they are.
+    Texts that are null or hold no letter have none.  If no document has a
+    language to learn from, all stay as they are.
     """
     profiles = learn_languages(docs, F.lit(True))
     if not profiles.languages:
@@ -43,9 +47,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that occurred before, and documents of which nothing is left."""
+    """Delete passages that occurred before, and documents that consist of such passages.
+
+    What is left of a document after ``COPY_PERCENT`` of it went is a scrap of
+    a copy: too little for the next stage to tell what it was.
+    """
     found = remove_repeated_runs(docs)
-    found = found.filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    found = found.filter((F.col("removed_lines") == 0) | ((F.trim("text") != "") & (F.col("removed_share") * 100 < COPY_PERCENT)))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -55,7 +63,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in training sequences of several sizes."""
+    """Token ids of all documents in training sequences of several sizes; a null text gives only its end id."""
     return pack_documents(docs)
 
 
