@@ -1,8 +1,8 @@
 """Join helpers that stay safe under skew and never broadcast an unchecked side.
 
 ``lookup_join`` joins a large fact side to a dimension that holds at most one
-row per key.  The dimension is broadcast only after its row count has been
-checked against a limit.  Beyond the limit the join shuffles, and keys that
+row per key.  The dimension is broadcast only after its rows and bytes have
+been checked against limits.  Beyond the limit the join shuffles, and keys that
 carry too many fact rows for one task are split off first: their dimension
 rows (at most one per hot key, and at most ``total / hot_key_rows`` hot keys)
 are broadcast to the hot fact rows, which therefore never shuffle at all.
@@ -15,15 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is broadcast.
+# A dimension with at most this many rows and bytes is broadcast.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 << 20
 # A key with at least this many fact rows is too much for one task.
 HOT_KEY_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else None."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame | None:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else None.
+
+    Rows are measured by their length as JSON, which is about what they take in memory.
+    """
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return None
 

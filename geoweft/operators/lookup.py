@@ -5,10 +5,13 @@ The lookup resolves everything it can once, on the block side:
 1. ``answer_index`` resolves overlapping blocks into disjoint runs (each with
    its lowest-ord winner), attaches the winner's first place row and decides
    the status and the four names of every run.
-2. ``index_pieces`` cuts the runs at /24 edges.  A /24 holds at most 256
-   disjoint pieces, so a probe meets at most 256 candidates on its bucket
-   key and keeps the one whose range holds it.
-3. ``match_index`` joins probes to the pieces.  A piece table within the
+2. ``index_pieces`` cuts the runs into pieces of mixed size: a /8 or /16
+   network that lies within one run is one piece, and only the rest is cut at
+   /24 edges.  A /24 holds at most 256 disjoint pieces, so a probe meets at most
+   256 candidates on its bucket key and keeps the one whose range holds it.
+3. ``match_index`` looks up the piece size at each probe's /16 network, in a
+   table of at most 65,536 narrow rows, and joins probes to the pieces on the
+   address cut to that size.  A piece table within the
    broadcast limit (checked by counting) is broadcast and probes never
    shuffle.  A larger one is joined per distinct address (a partial
    aggregation collapses repeats, so a hot address is one row per task), and
@@ -26,13 +29,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import has_geoname
 from ..sources.tables import NAME_COLUMNS
 from .joins import BROADCAST_ROWS, HOT_KEY_ROWS, checked_broadcast, lookup_join
-from .ranges import build_block_index, materialize, split_by_bucket
+from .ranges import build_block_index, materialize
 
 INVALID_IP = "invalid_ip"
 NO_BLOCK = "no_block"
@@ -44,7 +47,8 @@ STATUSES = [INVALID_IP, NO_BLOCK, NO_GEONAME, NO_LOCATION, FOUND]
 # The answer the lookup service gives for every name when no place applies.
 NOT_FOUND = "not found"
 
-PIECE_BITS = 8  # probes are bucketed by /24
+# Host bits of the pieces: those of /8, /16 and /24 networks.
+PIECE_BITS = (24, 16, 8)
 
 
 def answer_index(
@@ -54,6 +58,19 @@ def answer_index(
     *,
     broadcast_rows: int = BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """The block index of ``blocks`` with its answers (see ``with_answers``)."""
+    index = build_block_index(blocks, group_cols)
+    return with_answers(index, first_place, group_cols, broadcast_rows=broadcast_rows, hot_key_rows=hot_key_rows)
+
+
+def with_answers(
+    index: DataFrame,
+    first_place: DataFrame,
+    group_cols: Sequence[str] = ("snapshot_date",),
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Resolved runs with winner ``w``, place struct ``place`` and ``status``.
 
@@ -61,9 +78,8 @@ def answer_index(
     (see ``first_places``), already restricted to one locale.
     """
     group_cols = list(group_cols)
-    idx = build_block_index(blocks, group_cols)
     usable = has_geoname(F.col("w.geoname_id"))
-    idx = idx.withColumn("_usable", usable).withColumn("geoname_id", F.when(F.col("_usable"), F.col("w.geoname_id")))
+    idx = index.withColumn("_usable", usable).withColumn("geoname_id", F.when(F.col("_usable"), F.col("w.geoname_id")))
     dim = first_place.select(*group_cols, "geoname_id", "place")
     joined = lookup_join(
         idx, dim, [*group_cols, "geoname_id"], "left", broadcast_rows=broadcast_rows, hot_key_rows=hot_key_rows
@@ -74,20 +90,48 @@ def answer_index(
     return joined.withColumn("status", status).select(*group_cols, "range_lo", "range_hi", "w", "place", "status")
 
 
+def _cut(lo: Column, hi: Column, sizes: Sequence[int]) -> Column:
+    """The range as an array of (bits, bucket, lo, hi): whole networks of the first size, and what is left in smaller ones."""
+    bits, *smaller = sizes
+    piece = lambda b: F.struct(
+        F.lit(bits).alias("bits"),
+        b.alias("bucket"),
+        F.greatest(lo, F.shiftleft(b, bits)).alias("lo"),
+        F.least(hi, F.shiftleft(b + 1, bits) - 1).alias("hi"),
+    )
+    if not smaller:
+        return F.when(lo <= hi, F.transform(F.sequence(F.shiftright(lo, bits), F.shiftright(hi, bits)), piece))
+    first, end = F.shiftright(lo + (1 << bits) - 1, bits), F.shiftright(hi + 1, bits)
+    whole = F.transform(F.sequence(first, end - 1), piece)
+    below, above = _cut(lo, F.shiftleft(first, bits) - 1, smaller), _cut(F.shiftleft(end, bits), hi, smaller)
+    none = F.array().cast("array<struct<bits:int,bucket:bigint,lo:bigint,hi:bigint>>")
+    parts = F.concat(F.coalesce(below, none), whole, F.coalesce(above, none))
+    return F.when(first < end, parts).when(lo <= hi, _cut(lo, hi, smaller))
+
+
 def index_pieces(index: DataFrame, group_cols: Sequence[str] = ("snapshot_date",)) -> DataFrame:
-    """Cut index runs at /24 edges; columns are prefixed ``_ix_`` to stay apart from probe columns."""
-    pieces = split_by_bucket(index, bits=PIECE_BITS)
+    """Cut index runs into pieces of mixed size; columns are prefixed ``_ix_`` to stay apart from probe columns."""
+    pieces = index.withColumn("_piece", F.explode(_cut(F.col("range_lo"), F.col("range_hi"), PIECE_BITS)))
     return pieces.select(
         *group_cols,
-        F.col("bucket").alias("_ix_bucket"),
-        F.col("piece_lo").alias("_ix_lo"),
-        F.col("piece_hi").alias("_ix_hi"),
+        F.col("_piece.bits").alias("_ix_bits"),
+        F.col("_piece.bucket").alias("_ix_bucket"),
+        F.col("_piece.lo").alias("_ix_lo"),
+        F.col("_piece.hi").alias("_ix_hi"),
         F.col("w").alias("_ix_w"),
         F.col("place").alias("_ix_place"),
         F.col("status").alias("_ix_status"),
     )
 
 
+def _piece_sizes(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """``_size_<key>, _net, _bits``: the piece size at each /16 network inside a large piece."""
+    _, middle, small = PIECE_BITS
+    large = pieces.filter(F.col("_ix_bits") > small)
+    nets = F.explode(F.sequence(F.shiftright("_ix_lo", middle), F.shiftright("_ix_hi", middle)))
+    return large.select(*[F.col(k).alias(f"_size_{k}") for k in keys], nets.alias("_net"), F.col("_ix_bits").alias("_bits"))
+
+
 def match_index(
     probes: DataFrame,
     pieces: DataFrame,
@@ -105,36 +149,47 @@ def match_index(
     joined directly (stream-static), one micro-batch at a time.
     """
     keys = list(keys)
-    p = probes.withColumn("_bucket", F.shiftright(F.col(address), PIECE_BITS))
+    sizes = _piece_sizes(pieces, keys)
+    if not keys:
+        # At most one narrow row per /16 network, whatever the data size.
+        sizes = F.broadcast(sizes)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """``rows`` with the size and number of the piece that their address would lie in."""
+        cond = [rows[k] == sizes[f"_size_{k}"] for k in keys] + [F.shiftright(rows[address], PIECE_BITS[1]) == sizes["_net"]]
+        rows = rows.join(sizes, cond, "left").drop("_net", *[f"_size_{k}" for k in keys])
+        bits = F.coalesce("_bits", F.lit(PIECE_BITS[-1]))
+        return rows.withColumn("_bucket", F.call_function("shiftright", F.col(address), bits)).withColumn("_bits", bits)
+
     small = checked_broadcast(pieces, broadcast_rows)
     if small is not None or probes.isStreaming:
-        side = small if small is not None else pieces
-        cond = [p[k] == side[k] for k in keys] + [
-            p["_bucket"] == side["_ix_bucket"],
-            p[address] >= side["_ix_lo"],
-            p[address] <= side["_ix_hi"],
-        ]
-        out = p.join(side, cond, "left").drop("_bucket", "_ix_bucket", "_ix_lo", "_ix_hi")
-        return out.drop(*[side[k] for k in keys])
-    counts = p.filter(F.col(address).isNotNull()).groupBy(*keys, address, "_bucket").count()
-    cond = [counts[k] == pieces[k] for k in keys] + [
-        counts["_bucket"] == pieces["_ix_bucket"],
-        counts[address] >= pieces["_ix_lo"],
-        counts[address] <= pieces["_ix_hi"],
-    ]
-    answers = counts.join(pieces, cond, "inner").select(
-        *[counts[k] for k in keys], counts[address], "_ix_w", "_ix_place", "_ix_status"
-    )
-    out = lookup_join(
-        p.drop("_bucket"),
+        p, side = placed(probes), small if small is not None else pieces
+        out = p.join(side, _meets(p, side, keys, address), "left")
+        out = out.drop(*[side[k] for k in keys])
+        return out.drop("_bits", "_bucket", "_ix_bits", "_ix_bucket", "_ix_lo", "_ix_hi")
+    counts = materialize(probes.filter(F.col(address).isNotNull()).groupBy(*keys, address).count())
+    p = placed(counts)
+    found = p.join(pieces, _meets(p, pieces, keys, address), "inner")
+    answers = materialize(found.select(*[p[k] for k in keys], p[address], "_ix_w", "_ix_place", "_ix_status"))
+    return lookup_join(
+        probes,
         answers,
         [*keys, address],
         "left",
         broadcast_rows=broadcast_rows,
         hot_key_rows=hot_key_rows,
-        key_counts=counts.select(*keys, address, "count"),
+        key_counts=counts,
     )
-    return out
+
+
+def _meets(probes: DataFrame, pieces: DataFrame, keys: list[str], address: str) -> list[Column]:
+    """Join condition of placed probes and index pieces."""
+    return [probes[k] == pieces[k] for k in keys] + [
+        probes["_bits"] == pieces["_ix_bits"],
+        probes["_bucket"] == pieces["_ix_bucket"],
+        probes[address] >= pieces["_ix_lo"],
+        probes[address] <= pieces["_ix_hi"],
+    ]
 
 
 def answer_columns(df: DataFrame, address: str = "address") -> DataFrame:

@@ -4,8 +4,8 @@ The daily refresh unpacks every release archive, lands its Blocks-IPv4 and
 German Locations members as raw CSV under ``<raw>/<dataset>/YYYY/MM/DD``,
 cleans both datasets by name, and publishes curated Parquet tables
 partitioned by snapshot date together with the block lookup index.  A date
-is published only when every archive of that date has both members; its
-completion marker is written last, so readers never see half a date.
+is published only when every archive of that date has both members, and one
+manifest written last switches readers to it, so they never see half a date.
 
 The two cleaning jobs take the command-line arguments year, month,
 day, source root, target and format: they read one landed day, keep the needed
@@ -19,18 +19,19 @@ import datetime as dt
 import sys
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.address import add_address_column
 from ..functions.timeparts import snapshot_parts
-from ..operators.lookup import answer_index, geolocate, index_pieces
+from ..operators.lookup import geolocate, index_pieces, with_answers
 from ..operators.places import first_places
-from ..operators.ranges import materialize
+from ..operators.ranges import build_block_index, flatten_index, materialize
 from ..session import work_folder
 from ..sources import archives as A
-from ..sources.files import complete_curated_dates, date_markers, land_snapshot, mark_date, read_snapshot, write_curated
+from ..sources.files import land_snapshot, read_snapshot, write_curated
 from ..sources.jdbc import read_jdbc, table_row_count, write_jdbc
+from ..sources.releases import Entry, Publication, complete_dates, known_dates, read_published
 from ..sources.tables import (
     BLOCK_COLUMNS,
     BLOCK_TYPES,
@@ -45,7 +46,6 @@ from ..sources.tables import (
     read_lookups,
     read_places,
 )
-from .address_space import publish_block_index
 from .common import date_or_newest
 
 SERVED_BLOCK_COLUMNS = ["network", "geoname_id", "latitude", "longitude"]
@@ -105,57 +105,69 @@ def parse_release_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def member_headers(archives: DataFrame) -> DataFrame:
     """``archive_name, release_date, dataset, header`` of every blocks and German places member."""
-    dataset = F.when(F.col("member").endswith(A.BLOCKS_SUFFIX), "ipv4").when(F.col("member").endswith(PLACES_SUFFIX), "data")
-    heads = A.member_heads(archives).select("archive_name", dataset.alias("dataset"), F.col("first_line").alias("header"))
+    heads = A.member_heads(archives).select("archive_name", dataset_of("member").alias("dataset"), F.col("first_line").alias("header"))
     return heads.filter(F.col("dataset").isNotNull()).join(archives.select("archive_name", "archive_id", "release_date"), "archive_name")
 
 
-def land_members(archives: DataFrame, raw_root: str) -> DataFrame:
+def dataset_of(member: str) -> Column:
+    """The raw dataset of a member, null for members that are not needed."""
+    name = F.col(member)
+    return F.when(name.endswith(A.BLOCKS_SUFFIX), "ipv4").when(name.endswith(PLACES_SUFFIX), "data")
+
+
+def release_records(archives: DataFrame) -> DataFrame:
+    """All records of all blocks and German places members, parsed once, with their dataset and archive columns."""
+    records = A.raw_records(archives, (A.BLOCKS_SUFFIX, PLACES_SUFFIX)).withColumn("dataset", dataset_of("member"))
+    return materialize(records.join(archives.select("archive_name", "archive_id", "release_date"), "archive_name"))
+
+
+def release_members(records: DataFrame) -> DataFrame:
+    """One row per member: its header, records, widest record and error, if it has one."""
+    keys = ["archive_name", "archive_id", "release_date", "dataset", "member"]
+    return records.groupBy(*keys).agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("fields"))).alias("header"),
+        F.count(F.when(F.col("record_no") > 0, 1)).alias("records"),
+        F.coalesce(F.max(F.size("fields")), F.lit(0)).alias("width"),
+        F.max("error").alias("error"),
+    )
+
+
+def land_members(records: DataFrame, members: DataFrame, raw_root: str) -> DataFrame:
     """Land blocks and German places members by release date; returns what was landed.
 
     All columns of a member are written under its own header and every value
-    as it stands, the text ``null`` included.  Members of one date whose
-    headers differ go to files of their own in that date's folder.  Only the
-    release dates of ``archives`` are replaced.
+    as it stands, the text ``null`` included.  Records with more fields than
+    the header get columns ``surplus_1``, ``surplus_2`` and so on.  Members of
+    one date whose headers differ go to files of their own in that date's
+    folder.  Only the release dates of ``records`` are replaced, and broken
+    members are left out.
     """
-    heads = materialize(member_headers(archives))
-    counts = None
+    whole = members.filter(F.col("error").isNull() & F.col("header").isNotNull())
+    kinds = whole.groupBy("dataset", "release_date", "header").agg(F.max("width").alias("width"))
     written = set()
-    # One pass per distinct header; the driver holds the headers, not the records.
-    for dataset, header in sorted(tuple(r) for r in heads.select("dataset", "header").distinct().collect()):
-        columns = A.split_record(header)
-        mine = heads.filter((F.col("dataset") == dataset) & (F.col("header") == header))
-        suffix = A.BLOCKS_SUFFIX if dataset == "ipv4" else PLACES_SUFFIX
-        archived = archives.join(mine.select("archive_name"), "archive_name", "left_semi")
-        records = A.member_records(archived, (suffix,), columns, null_token=None)
-        records = materialize(records.join(mine.select("archive_name", "archive_id", "release_date"), "archive_name"))
-        for date in sorted(r[0] for r in mine.select("release_date").distinct().collect()):
-            rows = on_release(records, date).orderBy("archive_id", "record_no")
-            rows = rows.select(*[F.get("fields", i).alias(c) for i, c in enumerate(columns)])
-            land_snapshot(rows, raw_root, dataset, date, append=(dataset, date) in written)
-            written.add((dataset, date))
-        found = records.groupBy("archive_name").agg(F.count(F.lit(1)).alias("records")).withColumn("dataset", F.lit(dataset))
-        counts = found if counts is None else counts.unionByName(found)
-    if counts is None:
-        counts = archives.sparkSession.createDataFrame([], "archive_name string, records bigint, dataset string")
-    parts = heads.withColumn("_p", snapshot_parts("release_date")).join(counts, ["archive_name", "dataset"], "left")
-    return parts.select(
+    # One pass per date and distinct header; the driver holds the headers, not the records.
+    for kind in kinds.orderBy("dataset", "release_date", "header").collect():
+        header = [c or f"column_{i}" for i, c in enumerate(kind.header, start=1)]
+        columns = header + [f"surplus_{i}" for i in range(1, kind.width - len(header) + 1)]
+        same = (F.col("dataset") == kind.dataset) & (F.col("release_date") == F.lit(kind.release_date)) & (F.col("record_no") > 0)
+        own = whole.filter(F.col("header").eqNullSafe(F.array(*[F.lit(c).cast("string") for c in kind.header])))
+        rows = records.filter(same).join(own.select("archive_name", "member"), ["archive_name", "member"], "left_semi")
+        rows = rows.orderBy("archive_id", "record_no").select(*[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)])
+        land_snapshot(rows, raw_root, kind.dataset, kind.release_date, append=(kind.dataset, kind.release_date) in written)
+        written.add((kind.dataset, kind.release_date))
+    return whole.withColumn("_p", snapshot_parts("release_date")).select(
         "archive_name",
         "dataset",
         F.concat_ws("/", F.lit(raw_root.rstrip("/")), "dataset", "_p.year", "_p.month", "_p.day").alias("path"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.size(F.split("header", ",")).cast("int").alias("columns"),
+        F.col("records").cast("bigint").alias("records"),
+        F.size("header").alias("columns"),
     )
 
 
-def on_release(df: DataFrame, date: dt.date) -> DataFrame:
-    return df.filter(F.col("release_date") == F.lit(date))
-
-
 def land_raw_snapshot(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
     """Land every release's blocks and German places members as raw dated CSV folders."""
-    raw_root = raw_root or work_folder(spark, "raw")
-    return land_members(read_archives(spark, root), raw_root)
+    records = release_records(read_archives(spark, root))
+    return land_members(records, materialize(release_members(records)), raw_root or work_folder(spark, "raw"))
 
 
 # -- cleaning jobs ----------------------------------------------------------
@@ -306,35 +318,64 @@ def read_served_blocks(spark: SparkSession, url: str, table: str = "ipv4_table",
 # -- daily refresh ----------------------------------------------------------
 
 
-def release_summary(archives: DataFrame) -> DataFrame:
-    """Per release date: archives, block and place records (null if a member is missing), completeness."""
-    checks = archive_checks(archives)
-    blocks = A.member_records(archives, (A.BLOCKS_SUFFIX,), []).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_b"))
-    places = A.member_records(archives, (PLACES_SUFFIX,), []).groupBy("archive_name").agg(F.count(F.lit(1)).alias("_p"))
-    per = checks.join(blocks, "archive_name", "left").join(places, "archive_name", "left")
+def release_summary(archives: DataFrame, members: DataFrame) -> DataFrame:
+    """Per release date: archives, block and place records (null if a member is missing), completeness.
+
+    A date is complete if all its archives have both members and can be read.
+    """
+    per = members.groupBy("archive_name").agg(
+        F.sum(F.when(F.col("dataset") == "ipv4", F.col("records"))).alias("_b"),
+        F.sum(F.when(F.col("dataset") == "data", F.col("records"))).alias("_p"),
+        F.max(F.col("error").isNotNull()).alias("_broken"),
+    )
+    per = archives.select("archive_name", "release_date").join(per, "archive_name", "left")
     agg = per.groupBy(F.col("release_date").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("archives"),
-        F.sum(F.coalesce("_b", F.lit(0))).alias("_brows"),
-        F.sum(F.coalesce("_p", F.lit(0))).alias("_prows"),
-        F.min(F.col("has_blocks")).alias("_all_b"),
-        F.min(F.col("has_places")).alias("_all_p"),
+        F.sum("_b").alias("_brows"),
+        F.sum("_p").alias("_prows"),
+        F.min(F.col("_b").isNotNull()).alias("_all_b"),
+        F.min(F.col("_p").isNotNull()).alias("_all_p"),
+        F.max(F.coalesce("_broken", F.lit(False))).alias("_broken"),
     )
     return agg.select(
         "snapshot_date",
         "archives",
         F.when(F.col("_all_b"), F.col("_brows")).cast("bigint").alias("block_rows"),
         F.when(F.col("_all_p"), F.col("_prows")).cast("bigint").alias("place_rows"),
-        (F.col("_all_b") & F.col("_all_p")).alias("complete"),
+        (F.col("_all_b") & F.col("_all_p") & ~F.col("_broken")).alias("complete"),
     )
 
 
+def archive_digests(archives: DataFrame) -> dict[dt.date, tuple[int, str]]:
+    """Of every release date, the number of its archives and a digest of their ids, names and contents."""
+    one = F.concat_ws(" ", F.col("archive_id").cast("string"), "archive_name", F.sha2("content", 256))
+    dates = archives.groupBy("release_date").agg(F.count(F.lit(1)).alias("n"), F.sha2(F.concat_ws("\n", F.array_sort(F.collect_list(one))), 256).alias("digest"))
+    return {r.release_date: (r.n, r.digest) for r in dates.collect()}
+
+
+def dataset_rows(records: DataFrame, members: DataFrame, dataset: str, types: dict[str, str]) -> DataFrame:
+    """Typed rows of one dataset by header name, with ``snapshot_date`` and their source order ``ord``."""
+    rows = records.filter((F.col("dataset") == dataset) & (F.col("record_no") > 0))
+    rows = rows.join(members.select("archive_name", "member", "header"), ["archive_name", "member"])
+
+    def value(column: str) -> Column:
+        text = F.get("fields", (F.array_position("header", F.lit(column)) - 1).cast("int"))
+        text = F.when(text != A.NULL_TOKEN, text)
+        return (text if types[column] == "string" else text.try_cast(types[column])).alias(column)
+
+    return rows.select(source_order(), F.col("release_date").alias("snapshot_date"), *[value(c) for c in types])
+
+
+def source_order() -> Column:
+    """Archives of a date by id, then records by their number within the member."""
+    return (F.col("archive_id") * F.lit(1 << 32) + F.col("record_no")).alias("ord")
+
+
 def member_rows(archives: DataFrame, suffix: str, columns: list[str], types: dict[str, str]) -> DataFrame:
     """Typed records of the members ending with ``suffix``, with ``snapshot_date`` and their source order ``ord``."""
     rec = A.typed_records(A.member_records(archives, (suffix,), columns), columns, types)
     rec = rec.join(archives.select("archive_name", "archive_id", "release_date"), "archive_name")
-    # Source order: archives of a date by id, then record number within the member.
-    ordered = rec.withColumn("ord", F.col("archive_id") * F.lit(1 << 32) + F.col("record_no"))
-    return ordered.withColumn("snapshot_date", F.col("release_date"))
+    return rec.select("*", source_order(), F.col("release_date").alias("snapshot_date"))
 
 
 def refresh(
@@ -346,51 +387,52 @@ def refresh(
 ) -> DataFrame:
     """Refresh the given release dates (default: all) from ``archives``; returns the release summary.
 
-    The markers of all these dates are withdrawn first, so a refresh that
-    stops halfway leaves none of them complete.  A date with an archive whose
-    members lack a needed column is landed but not published, and named in a
-    warning; the other dates go on.
+    Every member is parsed once, and the block index is built once and gives
+    the answer index too.  All tables of the run are written before one
+    manifest switches its dates to them (see ``Publication``), so a refresh
+    that stops halfway changes nothing for readers.  A date with an archive
+    that is broken or whose members lack a needed column is not published; it
+    is named in a warning, and the other dates go on.
     """
     if dates is not None:
         archives = archives.filter(F.col("release_date").isin(dates))
-    archives = materialize(archives)
-    summary = materialize(release_summary(archives))
-    found = summary.select("snapshot_date", "complete", "archives").collect()
-    for row in found:
-        mark_date(spark, curated_root, row.snapshot_date, False, None)
-    land_members(archives, raw_root)
-    lacking = archive_checks(archives).filter(F.col("has_blocks") & F.col("has_places") & ~F.col("usable")).collect()
-    for r in lacking:
-        warnings.warn(f"{r.archive_name} lacks needed columns; {r.release_date} is not published", stacklevel=2)
-    complete = sorted({r.snapshot_date for r in found if r.complete} - {r.release_date for r in lacking})
+    digests = archive_digests(archives)
+    records = release_records(archives)
+    members = materialize(release_members(records))
+    summary = materialize(release_summary(archives, members))
+    land_members(records, members, raw_root)
+    complete = {r.snapshot_date for r in summary.filter("complete").collect()} - set_aside(members)
+    publication = Publication(curated_root)
     if complete:
-        ready = archives.filter(F.col("release_date").isin(complete))
-        blocks = materialize(member_rows(ready, A.BLOCKS_SUFFIX, BLOCK_COLUMNS, BLOCK_TYPES))
-        places = materialize(member_rows(ready, PLACES_SUFFIX, PLACE_COLUMNS, PLACE_TYPES))
-        write_curated(blocks.select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), curated_root, "blocks")
-        write_curated(places.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), curated_root, "places")
-        publish_block_index(blocks.select("snapshot_date", "ord", *BLOCK_COLUMNS), f"{curated_root.rstrip('/')}/block_index")
-        publish_answers(blocks, places, curated_root)
-    for row in found:
-        mark_date(spark, curated_root, row.snapshot_date, row.snapshot_date in complete, row.archives)
+        ready = records.filter(F.col("release_date").isin(sorted(complete)))
+        blocks = materialize(dataset_rows(ready, members, "ipv4", BLOCK_TYPES))
+        places = materialize(dataset_rows(ready, members, "data", PLACE_TYPES))
+        publication.write(blocks.select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), "blocks")
+        publication.write(places.select(*CURATED_PLACE_COLUMNS, "snapshot_date"), "places")
+        index = materialize(build_block_index(blocks))
+        publication.write(flatten_index(index), "block_index")
+        publication.write(index_pieces(with_answers(index, first_places(places, group_cols=["snapshot_date"]))), "answer_index")
+    publication.switch(spark, {date: Entry(date in complete, n, digest) for date, (n, digest) in digests.items()})
     return summary
 
 
-def publish_answers(blocks: DataFrame, places: DataFrame, curated_root: str) -> None:
-    """Store the answer index of every date in ``blocks``: what each run of addresses is answered with."""
-    first = first_places(places, group_cols=["snapshot_date"])
-    pieces = index_pieces(answer_index(blocks, first, ["snapshot_date"]), ["snapshot_date"])
-    write_curated(pieces, curated_root, "answer_index")
+def set_aside(members: DataFrame) -> set[dt.date]:
+    """Release dates with an archive that is broken or lacks needed columns; each such archive is named in a warning."""
+    lacking = lambda columns: F.array_except(F.array(*[F.lit(c) for c in columns]), "header")
+    missing = F.when(F.col("dataset") == "ipv4", lacking(BLOCK_COLUMNS)).when(F.col("dataset") == "data", lacking(PLACE_COLUMNS))
+    faults = members.select("archive_name", "release_date", "error", missing.alias("missing"))
+    faults = faults.filter(F.col("error").isNotNull() | (F.size("missing") > 0)).collect()
+    for r in faults:
+        warnings.warn(f"{r.archive_name}: {r.error or f'lacks columns {r.missing}'}; {r.release_date} is not published", stacklevel=3)
+    return {r.release_date for r in faults}
 
 
 def published_answers(spark: SparkSession, curated_root: str, date: dt.date | None = None) -> tuple[dt.date, DataFrame]:
     """The stored answer index of ``date``, by default the newest complete one, and that date."""
-    complete = complete_curated_dates(spark, curated_root)
-    date = as_date(date) if date is not None else max(complete, default=None)
-    if date not in complete:
-        raise ValueError(f"{date or 'no date'} is complete in {curated_root}")
-    stored = spark.read.parquet(f"{curated_root.rstrip('/')}/answer_index")
-    return date, on_date(stored, date).drop("snapshot_date")
+    date = as_date(date) if date is not None else max(complete_dates(spark, curated_root), default=None)
+    if date is None:
+        raise ValueError(f"no date is complete in {curated_root}")
+    return date, read_published(spark, curated_root, "answer_index", [date]).drop("snapshot_date")
 
 
 def geolocate_from_releases(
@@ -398,14 +440,14 @@ def geolocate_from_releases(
 ) -> DataFrame:
     """Publish releases that are new to ``curated_root``, then answer every lookup from what is published.
 
-    A date is refreshed if it has no marker, a refresh of it did not finish,
-    or its number of archives changed; otherwise nothing is built again.
+    A date is refreshed if it is unknown there or the digest of its archives
+    changed; otherwise nothing is built again.
     """
     raw_root = raw_root or work_folder(spark, "raw")
     curated_root = curated_root or work_folder(spark, "curated")
     archives = read_archives(spark, root)
-    known = date_markers(spark, curated_root)
-    new = [r.release_date for r in archives.groupBy("release_date").count().collect() if known.get(r.release_date, (False, None))[1] != r["count"]]
+    known = known_dates(spark, curated_root)
+    new = [d for d, (_, digest) in archive_digests(archives).items() if d not in known or known[d].digest != digest]
     if new:
         refresh(spark, archives, raw_root, curated_root, new)
     date, pieces = published_answers(spark, curated_root)

@@ -12,12 +12,12 @@ from ..operators.lookup import FOUND, geolocate
 from ..operators.places import complete_dates
 from ..operators.ranges import BUCKET_BITS, maximal_runs, split_by_bucket
 from ..session import work_folder
-from ..sources.files import mark_date, write_curated
+from ..sources.releases import Entry, Publication
 from ..sources.tables import DEFAULT_LOCALE, as_date, on_date, read_blocks, read_lookups, read_places
 from .address_space import publish_block_index
 from .common import two_newest
 from .geolocation import stored_pieces
-from .ingest import publish_snapshot
+from .ingest import CURATED_BLOCK_COLUMNS, CURATED_PLACE_COLUMNS
 
 INDEX_SCHEMA = (
     "range_lo bigint, range_hi bigint, block_ord bigint, network string, geoname_id bigint, "
@@ -128,10 +128,11 @@ def guarded_switch(spark: SparkSession, root: str, target: str | None = None, ma
         found, lost = lost_answers(spark, root, served, date) if served else (None, None)
         decided[date] = served is None or lost <= max_lost * found
         if decided[date]:
-            publish_snapshot(blocks, places, f"{target}/curated", date)
-            pieces = stored_pieces(spark, root, date).withColumn("snapshot_date", F.lit(date))
-            write_curated(pieces, f"{target}/curated", "answer_index")
-            mark_date(spark, f"{target}/curated", date, True, 0)
+            publication = Publication(f"{target}/curated")
+            publication.write(on_date(blocks, date).select(*CURATED_BLOCK_COLUMNS, "snapshot_date"), "blocks")
+            publication.write(on_date(places, date).select(*CURATED_PLACE_COLUMNS, "snapshot_date"), "places")
+            publication.write(stored_pieces(spark, root, date).withColumn("snapshot_date", F.lit(date)), "answer_index")
+            publication.switch(spark, {date: Entry(True)})
         decision = spark.createDataFrame([(served, found, lost, decided[date])], DECISION_SCHEMA.rpartition(",")[0])
         decision.write.mode("overwrite").parquet(f"{decisions}/snapshot_date={date.isoformat()}")
     stored = spark.read.schema(DECISION_SCHEMA).parquet(decisions)

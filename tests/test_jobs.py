@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoweft.plans import ingest
-from geoweft.sources.files import complete_curated_dates
+from geoweft.sources.releases import complete_dates, read_published
 from geoweft.sources.tables import read_archives, read_blocks, read_places
 
 
@@ -27,21 +27,21 @@ def test_refresh_publishes_only_complete_dates(spark, refreshed):
     complete = sorted(d for d, r in summary.items() if r.complete)
     incomplete = sorted(d for d, r in summary.items() if not r.complete)
     assert incomplete, "the odd archives include a release without German places"
-    assert complete_curated_dates(spark, curated) == complete
-    published = {r[0] for r in spark.read.parquet(f"{curated}/blocks").select("snapshot_date").distinct().collect()}
+    assert complete_dates(spark, curated) == complete
+    published = {r[0] for r in read_published(spark, curated, "blocks").select("snapshot_date").distinct().collect()}
     assert published == set(complete)
     for d in incomplete:
         assert summary[d].place_rows is None
         assert os.path.isdir(f"{raw}/ipv4/{d.year:04d}/{d.month:02d}/{d.day:02d}")
-    idx = spark.read.parquet(f"{curated}/block_index")
+    idx = read_published(spark, curated, "block_index")
     assert {r[0] for r in idx.select("snapshot_date").distinct().collect()} == set(complete)
 
 
 def test_refresh_rerun_gives_same_rows(spark, refreshed):
     folder, raw, curated, _summary = refreshed
-    before = sorted(map(tuple, spark.read.parquet(f"{curated}/blocks").collect()), key=repr)
+    before = sorted(map(tuple, read_published(spark, curated, "blocks").collect()), key=repr)
     ingest.refresh(spark, read_archives(spark, folder), raw, curated)
-    after = sorted(map(tuple, spark.read.parquet(f"{curated}/blocks").collect()), key=repr)
+    after = sorted(map(tuple, read_published(spark, curated, "blocks").collect()), key=repr)
     assert before == after
 
 

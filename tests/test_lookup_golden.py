@@ -119,4 +119,22 @@ def test_whole_space_block(spark):
     probes = add_address_column(spark.createDataFrame([(1, "10.1.2.3"), (2, "200.1.1.1"), (3, "0.0.0.0")], "request_id bigint, ip string"))
     got = {r.request_id: (r.block_ord, r.status) for r in geolocate(probes, pcs).collect()}
     assert got == {1: (1, "found"), 2: (1, "found"), 3: (1, "found")}
-    assert pcs.filter(F.col("_ix_w.ord") == 1).count() == 1 << 24
+    assert pcs.filter(F.col("_ix_w.ord") == 1).count() == 1 << 8
+
+
+def test_large_blocks_stay_whole_in_the_index(spark):
+    """Pieces of mixed size give the answers of the runs they were cut from, and whole networks are not cut."""
+    runs = [(1 << 24, (3 << 24) - 1), (5 << 24, (5 << 24) + 99), ((5 << 24) + 300, (6 << 24) + (3 << 16) + 700), ((9 << 24) + 70_000, (9 << 24) + 400_000)]
+    rows = [(lo, hi, (i, f"n{i}", i, None, None, None), None, "no_location") for i, (lo, hi) in enumerate(runs)]
+    winner = "struct<ord:bigint,network:string,geoname_id:bigint,latitude:double,longitude:double,accuracy_radius:int>"
+    place = "struct<continent_name:string,country_name:string,subdivision_1_name:string,city_name:string,country_iso_code:string,continent_code:string,is_in_european_union:int,ord:bigint>"
+    index = spark.createDataFrame(rows, f"range_lo bigint, range_hi bigint, w {winner}, place {place}, status string")
+    pieces = index_pieces(index, []).collect()
+    assert [(p["_ix_lo"], p["_ix_hi"]) for p in pieces if p["_ix_w"].ord == 0] == [(n << 24, (n + 1 << 24) - 1) for n in (1, 2)]
+    assert sum(p["_ix_hi"] - p["_ix_lo"] + 1 for p in pieces) == sum(hi - lo + 1 for lo, hi in runs)
+    assert len(pieces) < 2_000
+    near = sorted({max(0, x + d) for run in runs for x in run for d in (-70_000, -256, -1, 0, 1, 255, 70_000)})
+    probes = spark.createDataFrame([(a,) for a in near] + [(None,)], "address bigint")
+    for limit in (1_000_000, 0):
+        found = {r.address: r.block_ord for r in geolocate(probes, index_pieces(index, []), broadcast_rows=limit).collect()}
+        assert found == {a: next((i for i, (lo, hi) in enumerate(runs) if lo <= a <= hi), None) for a in near} | {None: None}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from geoweft.operators.store import file_signature
 from geoweft.plans import ingest
-from geoweft.sources.files import complete_curated_dates, read_snapshot
+from geoweft.sources.files import read_snapshot
+from geoweft.sources.releases import Publication, complete_dates, read_published
 from geoweft.sources.tables import BLOCK_COLUMNS, PLACE_COLUMNS, read_archives
 
 DAY = dt.date(2026, 12, 1)
@@ -62,16 +63,51 @@ def test_raw_files_keep_extra_columns_and_null_tokens(spark, tmp_path):
     assert read_snapshot(spark, str(tmp_path / "raw"), "ipv4", DAY, null_value="null").first().postal_code is None
 
 
-def test_an_interrupted_refresh_leaves_the_date_unmarked(spark, tmp_path, monkeypatch):
-    _table(spark, str(tmp_path), [_archive(spark, 1, [BLOCK.format(id=7)], [PLACE.format(id=7, name="A")])], [])
-    archives, store = read_archives(spark, str(tmp_path)), str(tmp_path / "store")
-    ingest.refresh(spark, archives, f"{store}/raw", store)
-    assert complete_curated_dates(spark, store) == [DAY]
-    write = ingest.write_curated
-    monkeypatch.setattr(ingest, "write_curated", lambda df, root, table: write(df, root, table) if table == "blocks" else 1 / 0)
+def _refresh(spark, root, store, *archives):
+    _table(spark, root, list(archives), ["10.0.0.9"])
+    return {r.snapshot_date: r for r in ingest.refresh(spark, read_archives(spark, root), f"{store}/raw", store).collect()}
+
+
+def test_an_interrupted_refresh_changes_nothing_for_readers(spark, tmp_path, monkeypatch):
+    root, store = f"{tmp_path}/in", f"{tmp_path}/store"
+    _refresh(spark, root, store, _archive(spark, 1, [BLOCK.format(id=7)], [PLACE.format(id=7, name="Alt")]))
+    write = Publication.write
+    monkeypatch.setattr(Publication, "write", lambda self, df, table: write(self, df, table) if table == "blocks" else 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        ingest.refresh(spark, archives, f"{store}/raw", store)
-    assert complete_curated_dates(spark, store) == []
+        _refresh(spark, root, store, _archive(spark, 1, [BLOCK.format(id=8)], [PLACE.format(id=8, name="Neu")]))
+    assert complete_dates(spark, store) == [DAY]
+    assert [r.geoname_id for r in read_published(spark, store, "blocks").collect()] == [7]
+    monkeypatch.setattr(Publication, "write", write)
+    job = ingest.geolocate_from_releases(spark, root, f"{store}/raw", store)
+    assert job.first().country_name == "Neu"
+
+
+def test_a_date_without_rows_never_shows_old_ones(spark, tmp_path):
+    root, store = f"{tmp_path}/in", f"{tmp_path}/store"
+    _refresh(spark, root, store, _archive(spark, 1, [BLOCK.format(id=7)], [PLACE.format(id=7, name="A")]))
+    row = _refresh(spark, root, store, _archive(spark, 1, [], [PLACE.format(id=7, name="A")]))[DAY]
+    assert (row.block_rows, row.place_rows, row.complete) == (0, 1, True)
+    assert read_published(spark, store, "blocks").count() == 0 and read_published(spark, store, "places").count() == 1
+    assert ingest.geolocate_from_releases(spark, root, f"{store}/raw", store).first().status == "no_block"
+
+
+def test_a_broken_archive_stops_only_its_own_date(spark, tmp_path):
+    root, store = f"{tmp_path}/in", f"{tmp_path}/store"
+    good = _archive(spark, 1, [BLOCK.format(id=7)], [PLACE.format(id=7, name="A")])
+    stray = _archive(spark, 2, ['10.0.0.0/24,7,,,0,0,x"y"z,1.5,2.5,10'], [PLACE.format(id=7, name="A")], DAY + dt.timedelta(1))
+    cut = (3, "a3.zip", DAY + dt.timedelta(2), "A", good[4][:200])
+    with pytest.warns(UserWarning, match="a2.zip"):
+        found = _refresh(spark, root, store, good, stray, cut)
+    assert {d: r.complete for d, r in found.items()} == {DAY: True, stray[2]: False, cut[2]: False}
+    assert complete_dates(spark, store) == [DAY] and read_published(spark, store, "blocks").count() == 1
+
+
+def test_surplus_fields_are_landed(spark, tmp_path):
+    _table(spark, str(tmp_path), [_archive(spark, 1, [BLOCK.format(id=7) + ",a,b", BLOCK.format(id=8)], [PLACE.format(id=7, name="A")])], [])
+    landed = ingest.land_raw_snapshot(spark, str(tmp_path), str(tmp_path / "raw")).filter("dataset = 'ipv4'").first()
+    assert (landed.records, landed["columns"]) == (2, len(BLOCK_COLUMNS))
+    rows = read_snapshot(spark, str(tmp_path / "raw"), "ipv4", DAY).select("geoname_id", "surplus_1", "surplus_2").collect()
+    assert sorted(map(tuple, rows)) == [("7", "a", "b"), ("8", None, None)]
 
 
 def test_signature_sees_rewritten_tables(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoweft.plans import ingest, switching
 from geoweft.plans.geolocation import geolocated
-from geoweft.sources.files import complete_curated_dates
+from geoweft.sources.releases import complete_dates
 from geoweft.sources.tables import BLOCK_COLUMNS
 
 DAYS = [dt.date(2026, 1, d) for d in (1, 2, 3)]
@@ -69,7 +69,7 @@ def test_guarded_switch_keeps_the_last_accepted_snapshot(spark, tmp_path, monkey
     got = {tuple(r) for r in switching.guarded_switch(spark, root, target).collect()}
     expected = {(DAYS[0], None, None, None, True), (DAYS[1], DAYS[0], 20, 2, False)}
     assert got == expected
-    assert complete_curated_dates(spark, f"{target}/curated") == [DAYS[0]]
+    assert complete_dates(spark, f"{target}/curated") == [DAYS[0]]
     # The next date is compared with the first, and the earlier ones are not judged again.
     _tables(spark, root, {DAYS[0]: 20, DAYS[1]: 18, DAYS[2]: 19})
     judged = []
