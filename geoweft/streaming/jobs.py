@@ -44,8 +44,9 @@ def stream_country_window_counts(spark: SparkSession, root: str, work: str | Non
     """Distinct found requests per hour of event time and country, late records included."""
     work = work or work_folder(spark, "stream_window_counts")
     index = L.SnapshotIndex(spark, root)
-    L.run_batches(L.lookup_stream(spark, root), L.window_batches(index, f"{work}/requests"), f"{work}/checkpoint")
-    return L.window_counts(spark, f"{work}/requests")
+    requests = L.window_stream(L.lookup_stream(spark, root), index.current())
+    L.run_batches(requests, L.window_batches(f"{work}/counts"), f"{work}/checkpoint")
+    return L.window_counts(spark, f"{work}/counts")
 
 
 def coverage_alerts(spark: SparkSession, root: str, work: str | None = None, hours: int = 24) -> DataFrame:

@@ -9,8 +9,9 @@ are read from all folders together.
 * ``geolocate_stream`` answers records with the index of the newest complete
   snapshot, looked up again per batch.
 * ``dedupe_batches`` passes each request on once, at its first delivery.
-* ``status_batches`` adds up delivered records per answer status.
-* ``window_batches`` records each found request once per hour and country.
+* ``status_batches`` publishes the complete totals per answer status after each batch.
+* ``window_stream`` lets each found request pass once per hour and country, with
+  state that Spark keeps and expires; ``window_batches`` publishes the updated counts.
 * ``incremental_geolocate`` is the scheduled batch variant: a run takes the
   records ingested after the stored high-water mark up to a cut-off, writes
   them to a run folder and then a marker; a repeated or failed run replaces
@@ -24,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.address import add_address_column
 from ..functions.timeparts import utc_hour
@@ -58,9 +60,16 @@ def earlier_batches(spark: SparkSession, sink: str, batch_id: int, schema: str)
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process all records that have arrived and not been processed yet."""
-    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def batch_before(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch right before ``batch_id`` wrote."""
+    return spark.read.schema(schema).parquet(f"{sink}/batch_id={batch_id - 1}") if batch_id else spark.createDataFrame([], schema)
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Process all records that have arrived and not been processed yet; returns the finished query."""
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 class SnapshotIndex:
@@ -144,51 +153,66 @@ TOTALS_SCHEMA = "status string, rows bigint"
 
 
 def status_batches(index: SnapshotIndex, sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes a batch's delivered rows per answer status."""
+    """A ``foreachBatch`` function that writes the delivered rows per answer status of all batches so far."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         answered = geolocate(add_address_column(batch), index.current())
         counts = answered.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-        counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        totals = batch_before(batch.sparkSession, sink, batch_id, TOTALS_SCHEMA).unionByName(counts)
+        totals.groupBy("status").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
 
 def status_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The totals over all batches."""
-    return spark.read.schema(TOTALS_SCHEMA).parquet(sink).groupBy("status").agg(F.sum("rows").alias("rows"))
+    """The totals after the last batch."""
+    stored = spark.read.schema(f"{TOTALS_SCHEMA}, batch_id bigint").parquet(sink)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.filter(F.col("batch_id") == F.lit(last)).select("status", "rows")
 
 
 # -- windowed distinct counts -----------------------------------------------
 
-WINDOW_SCHEMA = "request_id bigint, window_start timestamp, country_name string"
+WINDOW_KEYS = ["window_start", "country_name"]
+WINDOW_SCHEMA = "window_start timestamp, country_name string, requests bigint"
+# The watermark follows window starts and drops those that equal it, hence the hour more.
+WINDOW_DELAY = "4 days 1 hour"
 
 
-def window_batches(index: SnapshotIndex, sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes found requests new to their hour and country.
+def window_stream(stream: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``request_id, window_start, country_name`` of found requests, each once per hour and country.
 
-    Only earlier requests from the batch's oldest hour on are compared, so the
-    state that a batch reads is bounded by the lateness of its records.
+    The keys are Spark's streaming state.  They expire when no record of their
+    hour can count any more: four days behind the newest event.
+    """
+    found = geolocate(add_address_column(stream), pieces).filter(F.col("status") == FOUND)
+    keys = found.select("request_id", utc_hour("event_time").alias("window_start"), "country_name")
+    return keys.withWatermark("window_start", WINDOW_DELAY).dropDuplicates(["request_id", *WINDOW_KEYS])
+
+
+def window_batches(sink: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes the new counts of all windows that a batch of ``window_stream`` changes.
+
+    The counts of hours that can still change are handed on from batch to batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        found = geolocate(add_address_column(batch), index.current()).filter(F.col("status") == FOUND)
-        keys = materialize(found.select("request_id", utc_hour("event_time").alias("window_start"), "country_name").distinct())
-        seen = earlier_batches(spark, sink, batch_id, WINDOW_SCHEMA)
-        oldest = keys.agg(F.min("window_start")).first()[0]
-        if oldest is not None:
-            seen = seen.filter(F.col("window_start") >= F.lit(oldest))
-        seen = seen.toDF("_r", "_w", "_c")
-        same = F.col("request_id").eqNullSafe(F.col("_r")) & F.col("window_start").eqNullSafe(F.col("_w")) & F.col("country_name").eqNullSafe(F.col("_c"))
-        keys.join(seen, same, "left_anti").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        new = batch.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("requests")).withColumn("changed", F.lit(True))
+        counts = batch_before(spark, f"{sink}/open", batch_id, WINDOW_SCHEMA).withColumn("changed", F.lit(False)).unionByName(new)
+        counts = materialize(counts.groupBy(*WINDOW_KEYS).agg(F.sum("requests").alias("requests"), F.max("changed").alias("changed")))
+        counts.filter("changed").drop("changed").write.mode("overwrite").parquet(f"{sink}/updated/batch_id={batch_id}")
+        newest = counts.agg(F.max("window_start")).first()[0]
+        still_open = F.col("window_start") >= F.lit(newest) - F.expr(f"INTERVAL {WINDOW_DELAY}")
+        counts.filter(still_open).drop("changed").write.mode("overwrite").parquet(f"{sink}/open/batch_id={batch_id}")
 
     return write
 
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Distinct found requests per hour and country over all batches."""
-    counts = spark.read.schema(WINDOW_SCHEMA).parquet(sink).groupBy("window_start", "country_name").agg(F.count("request_id").alias("requests"))
+    """Distinct found requests per hour and country: the last count that a batch wrote for each."""
+    updated = spark.read.schema(f"{WINDOW_SCHEMA}, batch_id bigint").parquet(f"{sink}/updated")
+    counts = updated.groupBy(*WINDOW_KEYS).agg(F.max_by("requests", "batch_id").alias("requests"))
     return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "country_name", "requests")
 
 

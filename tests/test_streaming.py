@@ -76,7 +76,42 @@ def test_window_counts_equal_a_batch_count_across_a_restart(spark, data_root):
 
 def test_a_missing_earlier_batch_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        L.earlier_batches(spark, str(tmp_path), 3, L.WINDOW_SCHEMA)
+        L.earlier_batches(spark, str(tmp_path), 3, L.DEDUPE_SCHEMA)
+
+
+def test_expired_windows_leave_the_state(spark, data_root, tmp_path):
+    odd = f"{data_root}/odd"
+    answered = geolocated(spark, odd).filter("status = 'found'").select("ip").first().ip
+    schema = read_lookups(spark, odd).schema
+    start = dt.datetime(2026, 12, 1)
+
+    def land(*requests):
+        rows = [(i, start + dt.timedelta(days=day), start, answered, "api", None) for i, day in requests]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+
+    def run():
+        stream = L.window_stream(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), L.SnapshotIndex(spark, odd).current())
+        query = L.run_batches(stream, L.window_batches(f"{tmp_path}/out"), f"{tmp_path}/ck")
+        counts = {(r.window_start - start).days: r.requests for r in L.window_counts(spark, f"{tmp_path}/out").collect()}
+        return counts, sum(s.numRowsTotal for s in query.lastProgress.stateOperators)
+
+    land(*[(i, 0) for i in range(50)], (1, 0), (100, 3))
+    assert run() == ({0: 50, 3: 1}, 51)
+    land((200, 0), (7, 0), (101, 4))  # four days late still counts, a request seen before does not
+    assert run() == ({0: 51, 3: 1, 4: 1}, 53)
+    land((102, 20))
+    assert run() == ({0: 51, 3: 1, 4: 1, 20: 1}, 1)
+    land((201, 0), (103, 17))
+    assert run() == ({0: 51, 3: 1, 4: 1, 17: 1, 20: 1}, 2)
+
+
+def test_status_totals_are_complete_after_each_batch(spark, sf0001, tmp_path):
+    root, parts = _table_copy(spark, sf0001)
+    _land(parts, root)
+    totals = L.status_batches(L.SnapshotIndex(spark, root), f"{tmp_path}/totals")
+    L.run_batches(L.lookup_stream(spark, root, files_per_batch=1), totals, f"{tmp_path}/ck")
+    after = [sum(r.rows for r in spark.read.parquet(f"{tmp_path}/totals/batch_id={i}").collect()) for i in range(4)]
+    assert after == sorted(after) and after[0] > 0 and after[3] == read_lookups(spark, sf0001).count()
 
 
 def test_status_totals_equal_batch(spark, sf0001):
