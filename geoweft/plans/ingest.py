@@ -30,7 +30,7 @@ from ..operators.ranges import build_block_index, flatten_index, materialize
 from ..session import work_folder
 from ..sources import archives as A
 from ..sources.files import land_snapshot, read_snapshot, write_curated
-from ..sources.jdbc import read_jdbc, table_row_count, write_jdbc
+from ..sources.jdbc import read_jdbc, read_jdbc_by_value, table_row_count, write_jdbc
 from ..sources.releases import Entry, Publication, complete_dates, known_dates, read_published
 from ..sources.tables import (
     BLOCK_COLUMNS,
@@ -212,7 +212,7 @@ def run_clean_job(rows: DataFrame, kind: str, target: str, properties: dict[str,
     rows = _non_empty(rows, f"the {kind} day")
     cleaned = clean_blocks(rows) if kind == "blocks" else clean_places(rows)
     if show:
-        preview(rows.select(*(["ord"] if "ord" in rows.columns else []), *cleaned.columns)).show(20, truncate=False)
+        preview(rows.select(*(["ord"] if "ord" in rows.columns else []), *cleaned.columns)).select(*cleaned.columns).show(20, truncate=False)
     table = "ipv4_table" if kind == "blocks" else "data_table"
     return replace_served_table(cleaned, target, table, properties)
 
@@ -255,7 +255,7 @@ def clean_job_main(argv: list[str] | None = None) -> int:
     date = dt.date(int(args.year), int(args.month), int(args.day))
     dataset = "ipv4" if args.kind == "blocks" else "data"
     types = BLOCK_TYPES if args.kind == "blocks" else PLACE_TYPES
-    rows = read_snapshot(spark, args.source_root, dataset, date, args.format, {"ord": "bigint", **types}, null_value=A.NULL_TOKEN)
+    rows = read_snapshot(spark, args.source_root, dataset, date, args.format, {"ord": "bigint", **types}, null_value=A.NULL_TOKEN, keep_order=True)
     if args.kind == "places":
         rows = rows.filter(F.col("locale_code") == DEFAULT_LOCALE)
     props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
@@ -311,8 +311,8 @@ def export_served_tables(
 
 
 def read_served_blocks(spark: SparkSession, url: str, table: str = "ipv4_table", properties=None, partitions: int = 4) -> DataFrame:
-    """The served blocks table read in ``partitions`` parallel slices of ``ord``."""
-    return read_jdbc(spark, url, table, properties, partition_column="ord", partitions=partitions)
+    """The served blocks table, as exported, read in ``partitions`` parallel slices of about equal size."""
+    return read_jdbc_by_value(spark, url, table, "geoname_id", properties, partitions)
 
 
 # -- daily refresh ----------------------------------------------------------
