@@ -52,16 +52,6 @@ def ipv4_to_long(ip: Column | str) -> Column:
     return _quad_to_long(F.regexp_extract(_col(ip), ADDRESS_PATTERN, 1))
 
 
-def is_valid_ipv4(ip: Column | str) -> Column:
-    """True exactly when the text is a valid address (null input gives false)."""
-    return F.coalesce(_col(ip).rlike(ADDRESS_PATTERN), F.lit(False))
-
-
-def is_well_formed_network(network: Column | str) -> Column:
-    """True exactly when the network text parses as a block (null gives false)."""
-    return F.coalesce(_col(network).rlike(NETWORK_PATTERN), F.lit(False))
-
-
 def block_size(prefix_len: Column | str) -> Column:
     """Number of addresses of a prefix length: 2^(32-len), as bigint."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(32) - _col(prefix_len))

@@ -43,7 +43,6 @@ NO_GEONAME = "no_geoname"
 NO_LOCATION = "no_location"
 FOUND = "found"
 NO_SNAPSHOT = "no_snapshot"
-STATUSES = [INVALID_IP, NO_BLOCK, NO_GEONAME, NO_LOCATION, FOUND]
 # The answer the lookup service gives for every name when no place applies.
 NOT_FOUND = "not found"
 

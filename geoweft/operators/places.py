@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.address import has_geoname
-from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS, on_date
+from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS
 
 # Place fields carried with the first place row of an id.
 PLACE_FIELDS = [
@@ -57,17 +56,6 @@ def first_place_rows(places: DataFrame) -> DataFrame:
     )
 
 
-def places_by_ids(places: DataFrame, ids: Iterable[int], date: dt.date | None, locale: str = DEFAULT_LOCALE) -> DataFrame:
-    """All place rows of the date and locale whose id is in ``ids`` (a small parameter set)."""
-    wanted = sorted({int(i) for i in ids})
-    rows = on_date(places, date).filter(F.col("locale_code") == locale)
-    return rows.filter(F.col("geoname_id").isin(wanted)).select("ord", "geoname_id", *NAME_COLUMNS)
-
-
-def usable_place_flag(blocks: DataFrame) -> DataFrame:
-    return blocks.select("ord", "geoname_id", has_geoname("geoname_id").alias("usable"))
-
-
 def complete_dates(blocks: DataFrame, places: DataFrame, locale: str = DEFAULT_LOCALE) -> DataFrame:
     """Dates with block rows and place rows of the locale: ``snapshot_date``."""
     b = blocks.select("snapshot_date").distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from ..functions.address import MAX_ADDRESS, add_cidr_columns, canonical_network, mask_to_prefix
+from ..functions.address import add_cidr_columns, mask_to_prefix
 from .joins import checked_broadcast
 
 BUCKET_BITS = 16
@@ -378,10 +378,3 @@ def cidr_cover(df: DataFrame, lo: str = "range_lo", hi: str = "range_hi") -> Dat
         step,
     )
     return df.withColumn("_cidr", F.explode(folded["out"])).select("*", "_cidr.cidr_lo", "_cidr.cidr_len").drop("_cidr")
-
-
-def network_text(range_lo: str = "cidr_lo", prefix_len: str = "cidr_len") -> F.Column:
-    return canonical_network(range_lo, prefix_len)
-
-
-FULL_SPACE = (0, MAX_ADDRESS)

@@ -17,7 +17,7 @@ from ..functions.address import add_address_column, long_to_ipv4
 from ..functions.timeparts import utc_day, utc_hour
 from ..operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS
 from ..operators.lookup import FOUND, NO_BLOCK, answer_index, geolocate, index_pieces, materialize
-from ..operators.places import complete_dates, first_places, newest_complete_date
+from ..operators.places import first_places, newest_complete_date
 from ..operators.store import file_signature, reuse
 from ..session import work_folder
 from ..sources.tables import BLOCKS, DEFAULT_LOCALE, NAME_COLUMNS, PLACES, as_date, on_date, read_blocks, read_lookups, read_places, table_path
@@ -215,7 +215,3 @@ def answer_json_export(spark: SparkSession, root: str, target: str | None = None
     out = g.select("request_id", answer_json(g).alias("answer"))
     out.write.mode("overwrite").json(target)
     return spark.read.schema("request_id bigint, answer string").json(target)
-
-
-def complete_dates_list(spark: SparkSession, root: str, locale: str = DEFAULT_LOCALE) -> DataFrame:
-    return complete_dates(read_blocks(spark, root), read_places(spark, root), locale)

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.address import has_geoname
 from ..functions.text import clean_name, name_key
 from ..operators.graph import connected_components
 from ..operators.joins import lookup_join
@@ -124,7 +123,3 @@ def attach_places(spark: SparkSession, root: str, date=None, locale: str = DEFAU
         F.col("place.ord").alias("place_ord"),
         *[F.col(f"place.{c}").alias(c) for c in NAME_COLUMNS],
     )
-
-
-def usable(col: str = "geoname_id") -> F.Column:
-    return has_geoname(col)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import ipaddress
 
-from pyspark.sql import functions as F
 
 from geoweft.operators.graph import connected_components
 from geoweft.plans import address_space, geolocation, quality
@@ -83,4 +81,3 @@ def test_connected_components_brute_force(spark):
     df = spark.createDataFrame(members, "grp string, node bigint")
     got = {r.node: r.component_id for r in connected_components(df, "grp", "node").collect()}
     assert got == {5: 1, 3: 1, 9: 1, 11: 1, 1: 1, 20: 20, 21: 20, 30: 30}
-    assert F is not None and dt is not None

@@ -7,7 +7,6 @@ import ipaddress
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoweft.operators.ranges import build_block_index, cidr_cover, complement_ranges, containing_ranges, maximal_runs
 
@@ -118,7 +117,6 @@ def test_cidr_cover_is_minimal_and_exact(spark, lo, hi):
         for n in ipaddress.summarize_address_range(ipaddress.IPv4Address(lo), ipaddress.IPv4Address(hi))
     )
     assert got == expected
-    assert F is not None
 
 
 def test_index_of_several_snapshots_at_once(spark):
