@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..operators.ranges import materialize
-from .texts import map_texts
+from .texts import map_texts, unused_name
 
 MIN_WORDS = 50
 # Ranks are counted within so many equal ranges of hash values or of earlier ranks.
@@ -136,12 +136,13 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     text's characters that went.  Columns of these two names are replaced.
     """
     docs = docs.drop("removed_lines", "removed_share")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    runs = repeated_runs(keyed.select("text", "doc_id", F.col("_key").alias("key")), min_words)
-    marks = runs.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("start", "lines")).alias("_runs"))
-    marks = marks.select("_key", F.col("_runs.start").alias("_starts"), F.col("_runs.lines").alias("_lines"))
+    key, starts, lines = (unused_name(docs, c) for c in ("key", "starts", "lines"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    runs = repeated_runs(keyed.select("text", "doc_id", F.col(key).alias("key")), min_words)
+    marks = runs.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("start", "lines")).alias("_runs"))
+    marks = marks.select(key, F.col("_runs.start").alias(starts), F.col("_runs.lines").alias(lines))
     rest = [c for c in docs.columns if c != "text"]
-    joined = keyed.join(marks, "_key", "left").select("text", "_starts", "_lines", *rest)
+    joined = keyed.join(marks, key, "left").select("text", starts, lines, *rest)
 
     def convert(part: pa.RecordBatch) -> dict:
         texts, removed, shares = part.column(0).to_pylist(), [], []

@@ -7,10 +7,13 @@ shingle.  Sketches of parts merge by the larger register, and two documents
 agree in a register about as often as their sets overlap.
 
 1. Documents with equal sets form one class, so exact copies cost one sketch.
-2. Bands of registers are compared for equality: classes that share a band are
-   linked to the smallest class with it, which gives candidate groups.
-3. Within a group, pairs whose joint likelihood estimate may reach the
-   threshold are verified on the full sets.  Large groups are compared in
+2. Bands of registers are compared for equality.  Each class that shares a band
+   is compared with the smallest class of that band by their sketches alone: the
+   joint likelihood estimate tells whether the pair may reach the threshold.
+   Only classes that may not are compared with the others of the band.  Pairs
+   that may reach it form candidate groups, so pages that merely share a
+   template stay apart.
+3. Within a group, such pairs are verified on the full sets.  Large groups are compared in
    blocks, spread over tasks; only links that join something are returned.
 4. Connected components of the verified links are the duplicate groups.
 """
@@ -18,6 +21,7 @@ agree in a register about as often as their sets overlap.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +31,14 @@ from pyspark.sql import functions as F
 from ..operators.graph import component_labels
 from ..operators.ranges import materialize
 from ..session import ship_package
-from .texts import map_texts, mix64, word_hashes
+from .texts import map_texts, mix64, unused_name, word_hashes
 
 SHINGLE_WORDS = 5
 BASE = 1.001
 BANDS, BAND_REGISTERS = 30, 6
 REGISTERS = BANDS * BAND_REGISTERS
-# Classes compared with each other in one task.
-BLOCK = 512
+# Classes compared with each other in one task, by their texts and by their sketches.
+BLOCK, SKETCH_BLOCK = 512, 4096
 # Pairs estimated below the threshold by more than so many standard errors are not verified.
 ERRORS = 5
 
@@ -96,6 +100,39 @@ def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: n
     return (low + high) / 2
 
 
+def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the similarity of each pair of sketches may be ``percent`` or more."""
+    margin = ERRORS * math.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+    may = (np.minimum(size_a, size_b) * 100 >= np.maximum(size_a, size_b) * percent) & ((a == b).mean(1) >= percent / 100 - 1.5 * margin)
+    may[may] = estimate_jaccard(a[may], b[may], size_a[may], size_b[may]) >= percent / 100 - margin
+    return may
+
+
+def likely_partners(i: int, others: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose similarity to ``i`` may reach ``percent``."""
+    a = sketches[others]
+    return others[may_reach(a, np.broadcast_to(sketches[i], a.shape), sizes[others], np.full(len(others), sizes[i]), percent)]
+
+
+def find_likely(sketches: np.ndarray, sizes: np.ndarray, open_: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that may reach ``percent``, enough of them to join all that such pairs connect.
+
+    Classes that are not ``open_`` are known to be joined already.  If there
+    are two ``blocks``, only pairs across them are compared.
+    """
+    across = bool(blocks.min() != blocks.max())
+    root = np.where(open_, np.arange(1, len(sizes) + 1), 0)
+    links = []
+    for i in range(len(sizes) - 1):
+        later = np.arange(i + 1, len(sizes))
+        later = later[(root[later] != root[i]) & ((blocks[later] != blocks[i]) | (not across))]
+        for j in likely_partners(i, later, sketches, sizes, percent).tolist():
+            if root[j] != root[i]:
+                links.append((i, j))
+                root[root == root[j]] = root[i]
+    return links
+
+
 def find_links(sets: list[np.ndarray], sketches: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs with ``100 * intersection >= percent * union``, enough of them to join all that such pairs connect.
 
@@ -104,18 +141,12 @@ def find_links(sets: list[np.ndarray], sketches: np.ndarray, blocks: np.ndarray,
     """
     n, across = len(sets), bool(blocks.min() != blocks.max())
     sizes = np.array([len(s) for s in sets], float)
-    margin = ERRORS * math.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
     root = np.arange(n)
     links = []
     for i in range(n - 1):
         later = np.arange(i + 1, n)
-        fits = np.minimum(sizes[later], sizes[i]) * 100 >= np.maximum(sizes[later], sizes[i]) * percent
-        later = later[fits & (root[later] != root[i]) & ((blocks[later] != blocks[i]) | (not across))]
-        later = later[(sketches[later] == sketches[i]).mean(1) >= percent / 100 - 1.5 * margin]
-        if not len(later):
-            continue
-        likely = estimate_jaccard(sketches[later], sketches[i][None, :], sizes[later], np.full(len(later), sizes[i]))
-        for j in later[likely >= percent / 100 - margin].tolist():
+        later = later[(root[later] != root[i]) & ((blocks[later] != blocks[i]) | (not across))]
+        for j in likely_partners(i, later, sketches, sizes, percent).tolist():
             if root[j] == root[i]:
                 continue
             union = len(np.union1d(sets[i], sets[j]))
@@ -125,7 +156,7 @@ def find_links(sets: list[np.ndarray], sketches: np.ndarray, blocks: np.ndarray,
     return links
 
 
-def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK) -> DataFrame:
+def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK, sketch_block: int = SKETCH_BLOCK) -> DataFrame:
     """doc_id, n_shingles, component_id, kept, row and stays, one row per row of ``docs``.
 
     component_id is the smallest doc_id reachable over links of at least
@@ -152,7 +183,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, block: int = BLOCK) ->
 
     schema = "doc_id long, row long, n_shingles long, class binary, sketch binary"
     rows = materialize(map_texts(docs, sketch, schema))
-    links = _links(docs, rows, percent, block)
+    links = _links(docs, rows, percent, block, sketch_block)
     labels = component_labels(links, "a", "b").select(F.col("node").alias("class"), F.col("component_id").alias("_group"))
     members = rows.select("doc_id", "row", "n_shingles", "class").join(labels, "class", "left").withColumn("_group", F.coalesce("_group", "class"))
     members = materialize(members)
@@ -172,38 +203,77 @@ def drop_near_duplicates(docs: DataFrame, percent: int) -> DataFrame:
     Rows equal in doc_id and text count as one document, also without a word.
     """
     groups = duplicate_groups(docs, percent)
-    marks = groups.groupBy(F.col("row").alias("_row")).agg(F.min("stays").alias("_stays"), F.count("*").alias("_n"))
-    marks = materialize(marks.filter(~F.col("_stays") | (F.col("_n") > 1)).select("_row", "_stays"))
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    single = keyed.join(marks, "_row", "left_anti")
+    key = unused_name(docs, "row")
+    marks = groups.groupBy(F.col("row").alias(key)).agg(F.min("stays").alias("_stays"), F.count("*").alias("_n"))
+    marks = materialize(marks.filter(~F.col("_stays") | (F.col("_n") > 1)).select(key, "_stays"))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    single = keyed.join(marks, key, "left_anti")
     # Only rows that were delivered more than once are compared by their text.
-    repeated = keyed.join(marks.filter("_stays"), "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    repeated = keyed.join(marks.filter("_stays"), key, "left_semi").dropDuplicates(["doc_id", "text"])
     return single.union(repeated).select(*docs.columns)
 
 
-def _links(docs: DataFrame, rows: DataFrame, percent: int, block: int) -> DataFrame:
-    """Verified links between classes (``a``, ``b``)."""
-    classes = rows.filter(F.col("class").isNotNull()).groupBy("class").agg(F.min("sketch").alias("sketch"), F.min("row").alias("row"))
+def _in_blocks(members: DataFrame, group: str, block: int) -> DataFrame:
+    """``members`` once per comparison: each lies in one ``block`` of its group and meets every block (``lo``, ``hi``) once."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("class"), F.col("_blocks")).cast("int")
+    placed = members.join(sizes, group).withColumn("block", own)
+    placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return placed.withColumn("lo", F.least("block", "_other")).withColumn("hi", F.greatest("block", "_other")).drop("_blocks", "_other")
+
+
+def _sketches(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, REGISTERS)
+
+
+def _pairs(table: pa.Table, found: list[tuple[int, int]]) -> pa.Table:
+    names = table["class"].to_pylist()
+    return pa.table({"a": pa.array([names[i] for i, _ in found], pa.binary()), "b": pa.array([names[j] for _, j in found], pa.binary())})
+
+
+def _likely_links(classes: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between classes that may reach ``percent`` by their sketches (``a``, ``b``), enough to join all such pairs."""
     width = 2 * BAND_REGISTERS
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width)))))
     banded = materialize(classes.select("class", band.alias("band")))
-    first = banded.groupBy("band").agg(F.min("class").alias("first"), F.count("*").alias("n")).filter(F.col("n") > 1)
-    near = banded.join(first, "band").filter(F.col("class") != F.col("first")).select("class", "first")
-    groups = component_labels(near, "class", "first").select(F.col("node").alias("class"), F.col("component_id").alias("group"))
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    # Each class lies in one block and meets every block of its group once.
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    placed = groups.join(sizes, "group").withColumn("block", own).join(classes, "class").join(docs.select("row", "text"), "row")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.select("class", "sketch", "text", "group", "block", other.alias("_other"))
-    met = placed.select("class", "sketch", "text", "block", "group", F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi"))
+    first = banded.groupBy("band").agg(F.min("class").alias("first"), F.count("*").alias("n")).filter(F.col("n") > 1).drop("n")
+    banded = materialize(banded.join(first, "band"))
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = _sketches(batch.column("sketch")), _sketches(batch.column("first_sketch"))
+            sizes = [batch.column(c).to_numpy().astype(float) for c in ("n", "first_n")]
+            likely = pa.array(may_reach(a, b, *sizes, percent), pa.bool_())
+            yield pa.RecordBatch.from_pydict({"class": batch.column("class"), "first": batch.column("first"), "likely": likely})
+
+    pairs = banded.filter(F.col("class") != F.col("first")).select("class", "first").distinct()
+    starts = classes.select(F.col("class").alias("first"), F.col("sketch").alias("first_sketch"), F.col("n").alias("first_n"))
+    pairs = pairs.join(classes.select("class", "sketch", "n"), "class").join(starts, "first")
+    pairs = materialize(pairs.mapInArrow(estimate, "class binary, first binary, likely boolean"))
+    # Bands with a class that does not belong to the first one: compare that class with all others.
+    marked = banded.join(pairs, ["class", "first"], "left").withColumn("open", ~F.coalesce("likely", F.lit(True)))
+    unsettled = marked.filter("open").groupBy("band").agg(F.count("*").alias("_open"))
+    members = marked.join(unsettled, "band").select("class", "band", "open").join(classes.select("class", "sketch", "n"), "class")
+
+    def compare(table: pa.Table) -> pa.Table:
+        sizes, open_ = table["n"].to_numpy().astype(float), table["open"].to_numpy()
+        return _pairs(table, find_likely(_sketches(table["sketch"]), sizes, open_, table["block"].to_numpy(), percent))
+
+    others = _in_blocks(members, "band", block).groupBy("band", "lo", "hi").applyInArrow(compare, "a binary, b binary")
+    return pairs.filter("likely").select(F.col("class").alias("a"), F.col("first").alias("b")).union(others)
+
+
+def _links(docs: DataFrame, rows: DataFrame, percent: int, block: int, sketch_block: int) -> DataFrame:
+    """Verified links between classes (``a``, ``b``)."""
     ship_package(docs.sparkSession)
+    classes = rows.filter(F.col("class").isNotNull()).groupBy("class")
+    classes = classes.agg(F.min("sketch").alias("sketch"), F.min("row").alias("row"), F.min("n_shingles").alias("n"))
+    likely = _likely_links(classes, percent, sketch_block)
+    groups = component_labels(likely, "a", "b").select(F.col("node").alias("class"), F.col("component_id").alias("group"))
+    met = _in_blocks(groups, "group", block).join(classes.select("class", "sketch", "row"), "class").join(docs.select("row", "text"), "row")
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [shingle_set(t) for t in table["text"].to_pylist()]
-        names = table["class"].to_pylist()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-        found = find_links(sets, sketches, table["block"].to_numpy(), percent)
-        return pa.table({"a": pa.array([names[i] for i, _ in found], pa.binary()), "b": pa.array([names[j] for _, j in found], pa.binary())})
+        return _pairs(table, find_links(sets, _sketches(table["sketch"]), table["block"].to_numpy(), percent))
 
-    return met.groupBy("group", "lo", "hi").applyInArrow(compare, "a binary, b binary")
+    return met.select("class", "sketch", "text", "block", "group", "lo", "hi").groupBy("group", "lo", "hi").applyInArrow(compare, "a binary, b binary")

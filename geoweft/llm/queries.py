@@ -48,7 +48,8 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
-    return pack_documents(read_table(spark, sf_dir, "documents")).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    packed = pack_documents(read_table(spark, sf_dir, "documents")).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "step_group")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

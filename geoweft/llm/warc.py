@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -83,6 +84,7 @@ def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and inner path of a path as Spark names it."""
     if path.startswith("file:"):
         path = "/" + path[len("file:") :].lstrip("/")
+    path = re.sub("^s3[an]:", "s3:", path)
     return pyarrow.fs.FileSystem.from_uri(path)
 
 

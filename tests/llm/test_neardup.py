@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from geoweft.llm.neardup import REGISTERS, duplicate_groups, estimate_jaccard, registers, shingle_set
+from geoweft.llm.neardup import REGISTERS, duplicate_groups, estimate_jaccard, find_likely, registers, shingle_set
 from geoweft.llm.texts import mix64
 
 
@@ -42,8 +42,19 @@ def test_groups_match_brute_force(spark):
     rng.shuffle(texts)
     rows = [(i * 3 + 1, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(i, t, "clash", None) for i, t in rows], "doc_id long, text string, component_id string, class string")
-    for block in (512, 6):
-        assert {tuple(r)[:4] for r in duplicate_groups(docs, block=block).collect()} == _expected(rows)
+    for blocks in ((512, 4096), (6, 5)):
+        assert {tuple(r)[:4] for r in duplicate_groups(docs, 85, *blocks).collect()} == _expected(rows)
+
+
+def test_pages_of_one_template_are_no_candidates():
+    rng = np.random.default_rng(1)
+    template = mix64(np.arange(1, 301, dtype=np.uint64))
+    sets = [np.unique(np.concatenate([template, mix64(rng.integers(1, 1 << 60, 300).astype(np.uint64))])) for _ in range(300)]
+    sizes, sketches = np.array([float(len(s)) for s in sets]), np.stack([registers(s) for s in sets])
+    assert find_likely(sketches, sizes, np.ones(300, bool), np.zeros(300, int), 85) == []
+    near = np.stack([sketches[0], registers(sets[0][20:]), registers(sets[0][:-30]), sketches[1]])
+    found = find_likely(near, np.array([600.0, 580, 570, 600]), np.array([False, True, True, True]), np.zeros(4, int), 85)
+    assert {j for pair in found for j in pair} == {0, 1, 2}
 
 
 def test_repeated_rows_and_empty_table(spark):
