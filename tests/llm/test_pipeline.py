@@ -41,6 +41,16 @@ def test_no_scrap_of_a_copy_stays(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: rows[0][1], 3: "\n".join(own)}
 
 
+def test_columns_of_any_name_stay(spark, sf0001):
+    """Columns called like those that stages add keep their values."""
+    extra = ["quality_score", "lang_pred", "lang_score", "lang_chance", "removed_lines", "removed_share", "row", "key", "starts"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in extra])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, sf0001).collect(), docs.schema)
+    rows = docs.select("doc_id", *extra).collect()
+    assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(5, text), (5, text), (5, text + " end"), (None, text), (None, text), (7, text)]  # one document, delivered in several ways
