@@ -8,6 +8,9 @@ and reads it again, so a lost executor never repeats more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,23 @@ from geoweft.sources.tables import read_table
 COPY_PERCENT = 80
 
 
+# The columns that stages read or change.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_columns(stage: Callable) -> Callable:
+    """``stage`` with all other columns under names of their own, so that none clashes with what it adds."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in COLUMNS else f"column_{i}" for i, c in enumerate(docs.columns)]
+        kept = stage(spark, docs.toDF(*names), sf_dir)
+        return kept.select(*names).toDF(*docs.columns)
+
+    return run
+
+
+@keeping_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model scores as bad.
 
@@ -32,6 +52,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return score_quality(docs, model).filter(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
 
 
+@keeping_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language and set ``lang`` of the others to the one found.
 
@@ -46,6 +67,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@keeping_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that occurred before, and documents that consist of such passages.
 
@@ -57,6 +79,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@keeping_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, that of the smallest id."""
     return drop_near_duplicates(docs, COPY_PERCENT)
