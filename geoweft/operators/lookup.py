@@ -128,7 +128,7 @@ def _piece_sizes(pieces: DataFrame, keys: list[str]) -> DataFrame:
     _, middle, small = PIECE_BITS
     large = pieces.filter(F.col("_ix_bits") > small)
     nets = F.explode(F.sequence(F.shiftright("_ix_lo", middle), F.shiftright("_ix_hi", middle)))
-    return large.select(*[F.col(k).alias(f"_size_{k}") for k in keys], nets.alias("_net"), F.col("_ix_bits").alias("_bits"))
+    return large.select(*[F.col(f"_ix_{k}").alias(f"_size_{k}") for k in keys], nets.alias("_net"), F.col("_ix_bits").alias("_bits"))
 
 
 def match_index(
@@ -148,6 +148,7 @@ def match_index(
     joined directly (stream-static), one micro-batch at a time.
     """
     keys = list(keys)
+    pieces = pieces.withColumnsRenamed({k: f"_ix_{k}" for k in keys})
     sizes = _piece_sizes(pieces, keys)
     if not keys:
         # At most one narrow row per /16 network, whatever the data size.
@@ -164,8 +165,7 @@ def match_index(
     if small is not None or probes.isStreaming:
         p, side = placed(probes), small if small is not None else pieces
         out = p.join(side, _meets(p, side, keys, address), "left")
-        out = out.drop(*[side[k] for k in keys])
-        return out.drop("_bits", "_bucket", "_ix_bits", "_ix_bucket", "_ix_lo", "_ix_hi")
+        return out.drop("_bits", "_bucket", "_ix_bits", "_ix_bucket", "_ix_lo", "_ix_hi", *[f"_ix_{k}" for k in keys])
     counts = materialize(probes.filter(F.col(address).isNotNull()).groupBy(*keys, address).count())
     p = placed(counts)
     found = p.join(pieces, _meets(p, pieces, keys, address), "inner")
@@ -183,7 +183,7 @@ def match_index(
 
 def _meets(probes: DataFrame, pieces: DataFrame, keys: list[str], address: str) -> list[Column]:
     """Join condition of placed probes and index pieces."""
-    return [probes[k] == pieces[k] for k in keys] + [
+    return [probes[k] == pieces[f"_ix_{k}"] for k in keys] + [
         probes["_bits"] == pieces["_ix_bits"],
         probes["_bucket"] == pieces["_ix_bucket"],
         probes[address] >= pieces["_ix_lo"],

@@ -12,7 +12,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from geoweft.plans import address_space, estimates, geolocation, place_jobs
+from geoweft.plans import address_space, estimates, geolocation, history, place_jobs
 from geoweft.sources.tables import BLOCK_TYPES, NAME_COLUMNS, PLACE_TYPES, read_blocks, read_places
 
 from .conftest import assert_same_rows
@@ -153,3 +153,13 @@ def test_hotspots_count_every_located_lookup(spark, odd, tmp_path):
         spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
     spark.read.parquet(f"{odd}/ip_lookups.parquet").limit(0).write.parquet(f"{tmp_path}/ip_lookups.parquet")
     assert estimates.lookup_hotspot_clusters(spark, str(tmp_path), date=DAY).count() == 0
+
+
+def test_point_in_time_answers_equal_those_of_each_day(spark, odd):
+    """Each lookup has the answer that its own snapshot date gives."""
+    got = history.geolocate_point_in_time(spark, odd).select("request_id", "snapshot_date", "status", "city_name").collect()
+    expected = defaultdict(set)
+    for day in {r.snapshot_date for r in got} - {None}:
+        for r in geolocation.geolocated(spark, odd, day).select("request_id", "status", "city_name").collect():
+            expected[r.request_id, day].add((r.status, r.city_name))
+    assert got and all((r.status, r.city_name) in expected[r.request_id, r.snapshot_date] for r in got if r.snapshot_date)
