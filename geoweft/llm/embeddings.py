@@ -4,10 +4,14 @@ Each table hashes a vector to the signs of its products with some random
 hyperplanes, so close vectors often share a bucket.  The number of hyperplanes
 keeps buckets near ``BUCKET`` vectors at any input size, and the number of
 tables follows from it such that a pair right at the threshold is missed with
-a probability of ``MISS`` at most.  All pairs of a bucket are verified by
-their cosine in double precision, large buckets in blocks.  A pair counts in
-the first table where it meets, and no pair is ever written out: tasks return
-link counts and one joining link per vector.
+a probability of ``MISS`` at most.
+
+1. Buckets are compared by the signs alone, large ones in blocks.  A member
+   stays in a bucket only if it may be close to another one that it did not
+   meet in an earlier table.
+2. Vectors are fetched for those members only, and their cosines are verified
+   in double precision.  No pair is ever written out: tasks return link counts
+   and one joining link per vector.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ THRESHOLD = 0.9
 BUCKET = 256
 MISS = 0.001
 BLOCK = 512
+# Signs that are compared before vectors are fetched, and by how many standard
+# deviations more than expected of them a close pair may differ.
+COMPARED, SLACK = 256, 5
 
 
 def table_shape(rows: int, threshold: float = THRESHOLD) -> tuple[int, int]:
@@ -38,34 +45,55 @@ def table_shape(rows: int, threshold: float = THRESHOLD) -> tuple[int, int]:
     return planes, math.ceil(math.log(MISS) / math.log(1 - meet))
 
 
-def bucket_keys(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
-    """The bucket of every vector (row) in every table."""
-    normals = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], tables * planes))
-    signs = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
-    return signs @ (1 << np.arange(planes, dtype=np.int64))
+def hyperplane_signs(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """On which side of each hyperplane every vector (row) lies, in packed bits."""
+    shape = vectors.shape[1], max(planes * tables, COMPARED)
+    return np.packbits(vectors @ np.random.default_rng(shape[0]).standard_normal(shape) > 0, axis=1)
 
 
-def find_links(
-    vectors: np.ndarray, keys: np.ndarray, weights: np.ndarray, blocks: np.ndarray, table: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weight linked to each unit vector of a bucket, and the smallest member that links join it to.
+def bucket_keys(signs: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """The bucket of every row of signs in each of the first ``tables`` tables."""
+    bits = np.unpackbits(signs, axis=1, count=planes * tables).reshape(len(signs), tables, planes)
+    return bits @ (1 << np.arange(planes, dtype=np.int64))
 
-    Pairs that share a bucket of an earlier table are not counted again.  If
-    there are two ``blocks``, only pairs across them are compared.
+
+def maybe_close(signs: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs differ in so few signs that their cosine may reach the threshold."""
+    sides = np.unpackbits(signs, axis=1, count=COMPARED).astype(np.float32) * 2 - 1
+    share = math.acos(threshold) / math.pi
+    differ = COMPARED * share + SLACK * math.sqrt(COMPARED * share * (1 - share))
+    return sides @ sides.T >= COMPARED - 2 * differ
+
+
+def close(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of vectors have a cosine of at least ``threshold``."""
+    unit = vectors / np.abs(vectors).max(1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    return unit @ unit.T >= threshold
+
+
+def new_pairs(near: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the ``near`` pairs that share no earlier bucket (``keys``, one column per earlier table).
+
+    If there are two ``blocks``, only pairs across them count.
     """
-    linked = vectors @ vectors.T >= threshold
-    np.fill_diagonal(linked, False)
-    if blocks.min() != blocks.max():
-        linked &= blocks[:, None] != blocks[None, :]
-    a, b = np.nonzero(linked)
-    fresh = ~(keys[a, :table] == keys[b, :table]).any(1)
-    counts = np.bincount(a[fresh], weights[b[fresh]], len(vectors)).astype(np.int64)
-    root = np.arange(len(vectors))
+    a, b = np.nonzero(near)
+    fresh = blocks[a] != blocks[b] if blocks.min() != blocks.max() else a != b
+    a, b = a[fresh], b[fresh]
+    for earlier in keys.T:
+        fresh = earlier[a] != earlier[b]
+        a, b = a[fresh], b[fresh]
+    return a, b
+
+
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of ``n`` members that links join each one to."""
+    root = np.arange(n)
     while True:
         lower = root.copy()
         np.minimum.at(lower, a, root[b])
         if (lower == root).all():
-            return counts, root
+            return root
         root = lower
 
 
@@ -98,31 +126,40 @@ def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch.column(1).to_pylist()
-            keys = [bucket_keys(np.frombuffer(v)[None, :], planes, tables)[0] for v in data]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["class", "vector", "weight", "keys", "bucket"])
+            signs = [hyperplane_signs(np.frombuffer(v)[None, :], planes, tables) for v in batch.column(1).to_pylist()]
+            keys = [bucket_keys(s, planes, tables)[0] for s in signs]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([s.tobytes() for s in signs], pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["class", "vector", "weight", "signs", "bucket"])
 
-    keyed = materialize(classes.mapInArrow(hashed, "class binary, vector binary, weight long, keys binary, bucket array<long>"))
-    dealt = keyed.select("class", "vector", "weight", "keys", F.posexplode("bucket").alias("table", "bucket"), F.length("vector").alias("length"))
+    keyed = materialize(classes.mapInArrow(hashed, "class binary, vector binary, weight long, signs binary, bucket array<long>"))
     place = ["table", "bucket", "length"]
-    sizes = keyed.select(F.posexplode("bucket").alias("table", "bucket"), F.length("vector").alias("length"))
-    sizes = sizes.groupBy(*place).agg(F.count("*").alias("n")).filter(F.col("n") > 1).select(*place, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = keyed.select("class", "signs", F.length("vector").alias("length"), F.posexplode("bucket").alias("table", "bucket"))
+    sizes = dealt.groupBy(*place).agg(F.count("*").alias("n")).filter(F.col("n") > 1).select(*place, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     dealt = dealt.join(sizes, place).withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("class", "vector", "weight", "keys", "block", *place, F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi"))
+    place += ["lo", "hi"]
+    dealt = dealt.withColumns({"lo": F.least("block", "_other"), "hi": F.greatest("block", "_other")}).select("class", "signs", "block", *place)
+
+    def pairs(group: pa.Table, near: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return new_pairs(near, group["block"].to_numpy(), bucket_keys(signs, planes, group["table"][0].as_py()))
+
+    def sides(group: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(group["signs"].to_pylist()), np.uint8).reshape(group.num_rows, -1)
+
+    def choose(group: pa.Table) -> pa.Table:
+        signs = sides(group)
+        return group.select(["class", "block", *place]).take(np.unique(pairs(group, maybe_close(signs, threshold), signs)[0]))
 
     def compare(group: pa.Table) -> pa.Table:
         data = np.frombuffer(b"".join(group["vector"].to_pylist())).reshape(group.num_rows, -1)
-        data = data / np.abs(data).max(1, keepdims=True)
-        data /= np.linalg.norm(data, axis=1, keepdims=True)
-        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.int64).reshape(group.num_rows, -1)
-        weights, blocks = group["weight"].to_numpy(), group["block"].to_numpy()
-        counts, root = find_links(data, keys, weights, blocks, group["table"][0].as_py(), threshold)
-        used = np.flatnonzero((counts > 0) | (root != np.arange(len(root))))
+        a, b = pairs(group, close(data, threshold), sides(group))
+        counts = np.bincount(a, group["weight"].to_numpy()[b], len(data)).astype(np.int64)
+        used, root = np.flatnonzero(counts), smallest_linked(a, b, len(data))
         names = group["class"]
         return pa.table({"class": names.take(used), "links": counts[used], "joined": names.take(root[used])})
 
-    found = materialize(dealt.groupBy(*place, "lo", "hi").applyInArrow(compare, "class binary, links long, joined binary"))
+    chosen = dealt.groupBy(*place).applyInArrow(choose, "class binary, block int, table int, bucket long, length int, lo int, hi int")
+    chosen = materialize(chosen).join(keyed.select("class", "vector", "weight", "signs"), "class")
+    found = materialize(chosen.groupBy(*place).applyInArrow(compare, "class binary, links long, joined binary"))
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     labels = component_labels(found, "class", "joined").select(F.col("node").alias("class"), F.col("component_id").alias("_label"))
     known = classes.select("class", "weight").join(links, "class", "left").join(labels, "class", "left")
