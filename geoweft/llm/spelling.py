@@ -51,9 +51,11 @@ def word_counts(docs: DataFrame, damage: int = DAMAGE, letters: int = MIN_LETTER
     A run whose checksum with its document's id divides by ``damage`` loses a
     letter first, so every corpus holds misspelt words whose right form is known.
     """
-    runs = F.explode(F.regexp_extract_all("text", F.lit("[A-Za-zÀ-ÿ]+"), F.lit(0)))
-    runs = docs.select("doc_id", runs.alias("run")).filter(F.length("run") >= letters)
-    runs = runs.select("doc_id", F.translate("run", _UPPER, _LOWER).alias("run"))
+    runs = F.explode(F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{letters},}}"), F.lit(0)))
+    # Accented letters keep their case; most runs have none and take the quicker function.
+    plain = F.octet_length("run") == F.length("run")
+    lower = F.when(plain, F.lower("run")).otherwise(F.translate("run", _UPPER, _LOWER))
+    runs = docs.select("doc_id", runs.alias("run")).select("doc_id", lower.alias("run"))
     name = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "run")
     marked = runs.select("run", F.crc32(F.encode(name, "UTF-8")).alias("mark"))
     at = (F.col("mark") % F.length("run")).cast("int")
