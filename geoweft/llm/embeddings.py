@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +46,15 @@ def table_shape(rows: int, threshold: float = THRESHOLD) -> tuple[int, int]:
     return planes, math.ceil(math.log(MISS) / math.log(1 - meet))
 
 
+@lru_cache(maxsize=4)
+def normals(length: int, count: int) -> np.ndarray:
+    """Normal vectors of ``count`` random hyperplanes, one a column; the same in every task."""
+    return np.random.default_rng(length).standard_normal((length, count))
+
+
 def hyperplane_signs(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     """On which side of each hyperplane every vector (row) lies, in packed bits."""
-    shape = vectors.shape[1], max(planes * tables, COMPARED)
-    return np.packbits(vectors @ np.random.default_rng(shape[0]).standard_normal(shape) > 0, axis=1)
+    return np.packbits(vectors @ normals(vectors.shape[1], max(planes * tables, COMPARED)) > 0, axis=1)
 
 
 def bucket_keys(signs: np.ndarray, planes: int, tables: int) -> np.ndarray:
