@@ -175,27 +175,17 @@ def block_neighbors(spark: SparkSession, root: str, date, addresses: DataFrame)
     blocks = parse_blocks(on_date(read_blocks(spark, root), date)).filter(F.col("range_lo").isNotNull())
     idx = snapshot_index(spark, root, date)
     pieces = split_by_bucket(idx.select("range_lo", "range_hi")).select("bucket", "piece_lo", "piece_hi")
+    local = ends_around(pieces, misses)
     none = F.lit(None).cast("bigint")
-    events = (
-        pieces.select("bucket", F.col("piece_lo").alias("pos"), none.alias("_end"), F.col("piece_lo").alias("_start"), none.alias("address"))
-        .unionByName(pieces.select("bucket", F.col("piece_hi").alias("pos"), F.col("piece_hi").alias("_end"), none.alias("_start"), none.alias("address")))
-        .unionByName(misses.select("bucket", F.col("address").alias("pos"), none.alias("_end"), none.alias("_start"), "address"))
-    )
-    w = Window.partitionBy("bucket").orderBy("pos")
-    local = (
-        events.withColumn("_below", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_above", F.min("_start").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-        .filter(F.col("address").isNotNull())
-    )
     summary = pieces.groupBy("bucket").agg(F.min("piece_lo").alias("_bmin"), F.max("piece_hi").alias("_bmax"))
     empty = misses.select("bucket").distinct().join(summary, "bucket", "left_anti")
     marks = summary.unionByName(empty.select("bucket", none.alias("_bmin"), none.alias("_bmax")))
     # One row per /16 bucket at most, so this single ordered window is bounded by 2^16 rows.
-    order = Window.orderBy("bucket")
+    earlier = lambda order: Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     marks = marks.select(
         "bucket",
-        F.max("_bmax").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"),
-        F.min("_bmin").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_next_min"),
+        F.max("_bmax").over(earlier(F.col("bucket").asc())).alias("_prev_max"),
+        F.min("_bmin").over(earlier(F.col("bucket").desc())).alias("_next_min"),
     )
     near = local.join(F.broadcast(marks), "bucket", "left").select(
         "address",
@@ -206,7 +196,7 @@ def block_neighbors(spark: SparkSession, root: str, date, addresses: DataFrame)
     ends = blocks.groupBy(F.col("range_hi").alias("below")).agg(first_row.alias("_b"))
     starts = blocks.groupBy(F.col("range_lo").alias("above")).agg(first_row.alias("_a"))
     near = near.join(ends, "below", "left").join(starts, "above", "left")
-    return near.select(
+    near = near.select(
         "address",
         "below",
         "above",
@@ -215,6 +205,25 @@ def block_neighbors(spark: SparkSession, root: str, date, addresses: DataFrame)
         F.col("_a.ord").alias("_above_ord"),
         F.col("_a.geoname_id").alias("_above_geo"),
     )
+    return materialize(near)
+
+
+def ends_around(pieces: DataFrame, misses: DataFrame) -> DataFrame:
+    """``misses`` with the nearest covered addresses in their /16 bucket, ``_below`` and ``_above`` (null if there is none)."""
+    none = F.lit(None).cast("bigint")
+    events = (
+        pieces.select("bucket", F.col("piece_lo").alias("pos"), none.alias("_end"), F.col("piece_lo").alias("_start"), none.alias("address"))
+        .unionByName(pieces.select("bucket", F.col("piece_hi").alias("pos"), F.col("piece_hi").alias("_end"), none.alias("_start"), none.alias("address")))
+        .unionByName(misses.select("bucket", F.col("address").alias("pos"), none.alias("_end"), none.alias("_start"), "address"))
+    )
+    # Each side reads its window from its own end, so that a row takes one step and not one per row after it.
+    so_far = lambda order: Window.partitionBy("bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = (
+        events.withColumn("_below", F.max("_end").over(so_far(F.col("pos").asc())))
+        .withColumn("_above", F.min("_start").over(so_far(F.col("pos").desc())))
+        .filter(F.col("address").isNotNull())
+    )
+    return both.select("bucket", "address", "_below", "_above")
 
 
 def nearest_blocks(near: DataFrame) -> DataFrame:

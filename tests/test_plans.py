@@ -81,3 +81,13 @@ def test_connected_components_brute_force(spark):
     df = spark.createDataFrame(members, "grp string, node bigint")
     got = {r.node: r.component_id for r in connected_components(df, "grp", "node").collect()}
     assert got == {5: 1, 3: 1, 9: 1, 11: 1, 1: 1, 20: 20, 21: 20, 30: 30}
+
+
+def test_covered_addresses_around_a_miss_take_one_step_a_row(spark):
+    pieces = spark.createDataFrame([(0, 10, 20), (0, 30, 30), (1, 65536, 65540)], "bucket bigint, piece_lo bigint, piece_hi bigint")
+    misses = spark.createDataFrame([(0, 5), (0, 25), (0, 40), (1, 65541), (2, 131072)], "bucket bigint, address bigint")
+    around = address_space.ends_around(pieces, misses)
+    got = {r.address: (r._below, r._above) for r in around.collect()}
+    assert got == {5: (None, 10), 25: (20, 30), 40: (30, None), 65541: (65540, None), 131072: (None, None)}
+    # A frame that reaches to the end is computed anew for every row.
+    assert "unboundedfollowing" not in around._jdf.queryExecution().toString().lower()
