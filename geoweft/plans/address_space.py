@@ -156,7 +156,7 @@ def address_in_block_pairs(spark: SparkSession, root: str, date=None) -> DataFra
 
 def gap_neighbors(spark: SparkSession, root: str, date) -> tuple[DataFrame, DataFrame]:
     """Lookups whose address no block covers (``request_id, address``), and the ``block_neighbors`` of these addresses."""
-    misses = geolocated(spark, root, date).filter(F.col("status") == NO_BLOCK).select("request_id", "address")
+    misses = materialize(geolocated(spark, root, date).filter(F.col("status") == NO_BLOCK).select("request_id", "address"))
     return misses, block_neighbors(spark, root, date, misses.select("address").distinct())
 
 
