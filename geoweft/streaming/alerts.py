@@ -18,6 +18,7 @@ from ..functions.timeparts import utc_hour
 from ..operators.joins import lookup_join
 from ..operators.lookup import FOUND, NO_BLOCK
 from ..operators.places import first_places
+from ..operators.ranges import materialize
 from ..plans.address_space import block_neighbors, nearest_blocks
 from ..plans.common import date_or_newest
 from ..plans.geolocation import geolocated
@@ -35,7 +36,7 @@ def coverage_counts(spark: SparkSession, root: str, lookups: DataFrame) -> DataF
     answered = answered.select("address", utc_hour("event_time").alias("hour"), "status", "country_name")
     # Few rows remain per address, hour and country, however often an address is asked for.
     answered = answered.groupBy("address", "hour", "status", F.when(F.col("status") == FOUND, F.col("country_name")).alias("country_name"))
-    answered = answered.agg(F.count(F.lit(1)).alias("answers"))
+    answered = materialize(answered.agg(F.count(F.lit(1)).alias("answers")))
     missed = answered.filter(F.col("status") == NO_BLOCK).select("address", "hour", "answers")
     places = on_date(read_places(spark, root), date).filter((F.col("locale_code") == DEFAULT_LOCALE) & has_geoname("geoname_id"))
     places = first_places(places, [], ["ord", "country_name"]).select("geoname_id", F.col("place.country_name").alias("country_name"))
