@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.address import add_address_column, canonical_network
 from ..operators.joins import lookup_join
-from ..operators.lookup import NO_BLOCK
+from ..operators.lookup import NO_BLOCK, PIECE_BITS
 from ..operators.places import first_places
 from ..operators.ranges import (
     BUCKET_BITS,
@@ -147,11 +147,28 @@ def address_in_block_pairs(spark: SparkSession, root: str, date=None) -> DataFra
     """Every block row of the date containing each looked-up address, not only the winner."""
     d = date_or_newest(spark, root, date)
     lk = add_address_column(read_lookups(spark, root).select("ip")).filter(F.col("address").isNotNull())
-    addresses = lk.groupBy("address").agg(F.count(F.lit(1)).alias("lookups"))
-    b = parse_blocks(on_date(read_blocks(spark, root), d)).filter(F.col("range_lo").isNotNull())
-    rows = b.select("range_lo", "prefix_len", F.col("ord").alias("block_ord"))
-    pairs = containing_ranges(addresses, rows, "address", [], prefix_lengths(rows))
-    return pairs.select("address", "block_ord", "lookups")
+    addresses = materialize(lk.groupBy("address").agg(F.count(F.lit(1)).alias("lookups")))
+    blocks = parse_blocks(on_date(read_blocks(spark, root), d)).filter(F.col("range_lo").isNotNull())
+    return blocks_of_addresses(addresses, blocks.select("range_lo", "range_hi", "prefix_len", F.col("ord").alias("block_ord")))
+
+
+def blocks_of_addresses(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``address, block_ord, lookups`` for every row of ``blocks`` that contains an address.
+
+    Blocks are cut at /24 edges, so an address is shuffled once, not once per
+    prefix length, and meets the blocks of its own /24 network only.  Blocks of
+    at least a /16 would be cut into many pieces and are matched by prefix.
+    """
+    is_short = F.col("prefix_len") <= BUCKET_BITS
+    pieces = split_by_bucket(blocks.filter(~is_short), bits=PIECE_BITS[-1]).select("bucket", "piece_lo", "piece_hi", "block_ord")
+    placed = addresses.withColumn("bucket", F.shiftright("address", PIECE_BITS[-1]))
+    pairs = placed.join(pieces, "bucket").filter(F.col("address").between(F.col("piece_lo"), F.col("piece_hi")))
+    pairs = pairs.select("address", "block_ord", "lookups")
+    short = blocks.filter(is_short).select("range_lo", "prefix_len", "block_ord")
+    lengths = prefix_lengths(short)
+    if lengths:
+        pairs = pairs.unionByName(containing_ranges(addresses, short, "address", [], lengths).select(*pairs.columns))
+    return pairs
 
 
 def gap_neighbors(spark: SparkSession, root: str, date) -> tuple[DataFrame, DataFrame]:

@@ -91,3 +91,16 @@ def test_covered_addresses_around_a_miss_take_one_step_a_row(spark):
     assert got == {5: (None, 10), 25: (20, 30), 40: (30, None), 65541: (65540, None), 131072: (None, None)}
     # A frame that reaches to the end is computed anew for every row.
     assert "unboundedfollowing" not in around._jdf.queryExecution().toString().lower()
+
+
+def test_an_address_is_shuffled_once_to_find_its_blocks(spark):
+    networks = [("1.2.3.0", 24, 0), ("1.2.3.4", 32, 1), ("1.2.0.0", 20, 2), ("1.2.3.0", 24, 3), ("1.2.4.0", 24, 4), ("1.0.0.0", 8, 5), ("0.0.0.0", 0, 6)]
+    number = lambda ip: sum(int(octet) << shift for octet, shift in zip(ip.split("."), (24, 16, 8, 0)))
+    rows = [(number(ip), number(ip) + (1 << (32 - n)) - 1, n, i) for ip, n, i in networks]
+    blocks = spark.createDataFrame(rows, "range_lo bigint, range_hi bigint, prefix_len int, block_ord bigint")
+    looked_up = [number(ip) for ip in ("1.2.3.4", "1.2.4.255", "1.2.16.0", "9.9.9.9")]
+    addresses = spark.createDataFrame([(a, 2) for a in looked_up], "address bigint, lookups bigint")
+    expected = sorted((a, i, 2) for a in looked_up for lo, hi, _, i in rows if lo <= a <= hi)
+    assert sorted(map(tuple, address_space.blocks_of_addresses(addresses, blocks).collect())) == expected
+    long = address_space.blocks_of_addresses(addresses, blocks.filter("prefix_len > 16"))
+    assert "_probe" not in long._jdf.queryExecution().toString()
