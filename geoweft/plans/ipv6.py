@@ -21,8 +21,8 @@ BLOCKS_SUFFIX = "-Blocks-IPv6.csv"
 def newest_release(archives: DataFrame) -> DataFrame:
     """The archives of the newest release date whose archives all have IPv6 blocks and German places."""
     has = [F.max(F.col("member").endswith(suffix)).alias(name) for suffix, name in ((BLOCKS_SUFFIX, "_b"), (PLACES_SUFFIX, "_p"))]
-    heads = A.member_heads(archives).groupBy("archive_name").agg(*has)
-    whole = archives.select("archive_name", "release_date").join(heads, "archive_name", "left")
+    heads = A.member_heads(archives).groupBy("archive_id").agg(*has)
+    whole = archives.select("archive_id", "release_date").join(heads, "archive_id", "left")
     whole = whole.groupBy("release_date").agg(F.min(F.coalesce(F.col("_b") & F.col("_p"), F.lit(False))).alias("whole"))
     newest = whole.filter("whole").agg(F.max("release_date")).first()[0]
     return archives.filter(F.col("release_date") == F.lit(newest))

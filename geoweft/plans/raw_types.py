@@ -2,49 +2,44 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranges import materialize
 from ..sources import archives as A
 from ..sources.tables import read_archives
-from .ingest import PLACES_SUFFIX, member_headers
+from .ingest import PLACES_SUFFIX, dataset_of
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def inferred_type(value: Column) -> Column:
-    """The narrowest of bigint, double and string that holds all non-null values of a group."""
-    fits = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
-    whole = F.coalesce(F.min(F.when(value.isNotNull(), fits)), F.lit(False))
-    decimal = F.coalesce(F.min(value.rlike(DECIMAL_NUMBER)), F.lit(False))
-    return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
-
-
 def column_types(archives: DataFrame) -> DataFrame:
-    """``dataset, release_date, column_name, inferred_type, filled`` of all blocks and German places members."""
-    heads = materialize(member_headers(archives).filter(F.col("header").isNotNull()))
-    schema = "archive_name string, dataset string, column_name string, value string"
-    parts = [archives.sparkSession.createDataFrame([], schema)]
-    # One pass per distinct header; the driver holds the headers, not the records.
-    for dataset, header in sorted(tuple(r) for r in heads.select("dataset", "header").distinct().collect()):
-        columns = list(dict.fromkeys(A.split_record(header)))
-        named = [c for c in columns if c is not None]
-        mine = heads.filter((F.col("dataset") == dataset) & (F.col("header") == header)).select("archive_name")
-        suffix = A.BLOCKS_SUFFIX if dataset == "ipv4" else PLACES_SUFFIX
-        records = A.member_records(archives.join(mine, "archive_name", "left_semi"), (suffix,), named)
-        cells = F.explode(F.arrays_zip(F.array(*[F.lit(c) for c in named]).alias("name"), F.col("fields").alias("value")))
-        cells = records.select("archive_name", cells.alias("cell"))
-        parts.append(cells.select("archive_name", F.lit(dataset).alias("dataset"), F.col("cell.name").alias("column_name"), "cell.value"))
-        # A member without records still has its columns.
-        empty = mine.select("archive_name", F.lit(dataset), F.explode(F.array(*[F.lit(c) for c in named])), F.lit(None).cast("string"))
-        parts.append(empty.toDF("archive_name", "dataset", "column_name", "value"))
-    values = reduce(DataFrame.unionByName, parts).join(archives.select("archive_name", "release_date"), "archive_name")
-    return values.groupBy("dataset", "release_date", "column_name").agg(
-        inferred_type(F.col("value")).alias("inferred_type"), F.count("value").alias("filled")
+    """``dataset, release_date, column_name, inferred_type, filled`` of all blocks and German places members.
+
+    The type is the narrowest of bigint, double and string that holds all
+    non-null values.  All members are read in one pass, whatever their
+    headers: values are summed up by their place in the member, which the
+    header then names.
+    """
+    records = A.headed_records(archives, (A.BLOCKS_SUFFIX, PLACES_SUFFIX))
+    cells = records.select("archive_id", "member", "record_no", F.posexplode("fields").alias("place", "text"))
+    value = F.when(F.col("record_no") > 0, F.col("text"))
+    whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+    columns = cells.groupBy("archive_id", "member", "place").agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("text"))).alias("column_name"),
+        F.min(F.when(value.isNotNull(), whole)).alias("whole"),
+        F.min(value.rlike(DECIMAL_NUMBER)).alias("decimal"),
+        F.count(value).alias("filled"),
+    )
+    # Of columns with the same name in a member, the first counts.
+    first = F.min(F.struct("place", "whole", "decimal", "filled")).alias("c")
+    columns = columns.filter(F.col("column_name").isNotNull()).groupBy("archive_id", "member", "column_name").agg(first)
+    columns = columns.join(archives.select("archive_id", "release_date"), "archive_id")
+    fits = lambda kind: F.coalesce(F.min(f"c.{kind}"), F.lit(False))
+    return columns.groupBy(dataset_of("member").alias("dataset"), "release_date", "column_name").agg(
+        F.when(fits("whole"), "bigint").when(fits("decimal"), "double").otherwise("string").alias("inferred_type"),
+        F.sum("c.filled").alias("filled"),
     )
 
 

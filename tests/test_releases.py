@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoweft.operators.store import file_signature
-from geoweft.plans import ingest
+from geoweft.plans import ingest, raw_types
 from geoweft.sources.files import read_snapshot
 from geoweft.sources.releases import Publication, complete_dates, read_published
 from geoweft.sources.tables import BLOCK_COLUMNS, PLACE_COLUMNS, read_archives
@@ -116,3 +116,15 @@ def test_signature_sees_rewritten_tables(spark, tmp_path):
     before = file_signature(path)
     spark.range(3).withColumn("x", F.lit(1)).write.mode("overwrite").parquet(path)
     assert file_signature(path) != before == before
+
+
+def test_archives_of_one_name_stay_apart(spark, tmp_path):
+    place = [PLACE.format(id=7, name="A")]
+    one = _archive(spark, 1, [BLOCK.format(id=7)], place)
+    other = _archive(spark, 2, [BLOCK.format(id="x"), BLOCK.format(id=8)], place, DAY + dt.timedelta(1))
+    _table(spark, str(tmp_path), [one, (2, one[1], *other[2:])], [])
+    drift = raw_types.raw_column_type_drift(spark, str(tmp_path)).filter("dataset = 'ipv4' and column_name = 'geoname_id'")
+    assert sorted((r.release_date, r.inferred_type, r.previous_type, r.filled) for r in drift.collect()) == [(DAY, "bigint", None, 1), (other[2], "string", "bigint", 2)]
+    landed = ingest.land_raw_snapshot(spark, str(tmp_path), str(tmp_path / "raw")).filter("dataset = 'ipv4'").collect()
+    assert sorted(r.records for r in landed) == [1, 2]
+    assert ingest.validate_release_archives(spark, str(tmp_path)).count() == 2
