@@ -138,3 +138,9 @@ def test_large_blocks_stay_whole_in_the_index(spark):
     for limit in (1_000_000, 0):
         found = {r.address: r.block_ord for r in geolocate(probes, index_pieces(index, []), broadcast_rows=limit).collect()}
         assert found == {a: next((i for i, (lo, hi) in enumerate(runs) if lo <= a <= hi), None) for a in near} | {None: None}
+
+
+def test_probes_are_read_once_beside_a_large_index(spark, pieces):
+    probes = spark.range(1234).withColumn("address", F.col("id") + (10 << 24))
+    plan = geolocate(probes, pieces, broadcast_rows=0, hot_key_rows=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 1234") == 1
