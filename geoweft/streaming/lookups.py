@@ -32,7 +32,7 @@ from ..functions.timeparts import utc_hour
 from ..operators.lookup import FOUND, geolocate
 from ..operators.places import newest_complete_date
 from ..operators.ranges import materialize
-from ..plans.geolocation import ANSWER_COLUMNS, snapshot_pieces
+from ..plans.geolocation import ANSWER_COLUMNS, snapshot_pieces, stored_pieces
 from ..sources.tables import DEFAULT_LOCALE, LOOKUPS, read_blocks, read_places, table_path
 
 # Ids may be forgotten, and records ignored, this long after they were new.
@@ -240,8 +240,8 @@ def incremental_run(spark: SparkSession, lookups: DataFrame, tables_root: str, o
     top = rows.agg(F.max("ingest_time")).first()[0]
     if top is None:
         return 0
-    blocks, places = read_blocks(spark, tables_root), read_places(spark, tables_root)
-    pieces = snapshot_pieces(blocks, places, newest_complete_date(blocks, places))
+    newest = newest_complete_date(read_blocks(spark, tables_root), read_places(spark, tables_root))
+    pieces = stored_pieces(spark, tables_root, newest)
     answers = geolocate(add_address_column(rows), pieces).select("request_id", "ingest_time", "status", "country_name", "city_name")
     run = f"run={(mark or dt.datetime(1970, 1, 1)).strftime('%Y%m%dT%H%M%S%f')}"
     answers.write.mode("overwrite").parquet(f"{out}/data/{run}")
