@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.address import add_address_column, canonical_network, cidr_range
 from ..operators.lookup import FOUND, geolocate
 from ..operators.places import complete_dates
-from ..operators.ranges import BUCKET_BITS, maximal_runs, split_by_bucket
+from ..operators.ranges import BUCKET_BITS, materialize, maximal_runs, split_by_bucket
 from ..session import work_folder
 from ..sources.releases import Entry, Publication
 from ..sources.tables import DEFAULT_LOCALE, as_date, on_date, read_blocks, read_lookups, read_places
@@ -96,8 +96,9 @@ DECISION_SCHEMA = "served_date date, found_before bigint, lost bigint, accepted
 def lost_answers(spark: SparkSession, root: str, served: dt.date, new: dt.date) -> tuple[int, int]:
     """Lookup rows found under the ``served`` snapshot, and how many of them the ``new`` one does not find."""
     asked = add_address_column(read_lookups(spark, root).select("ip")).filter(F.col("address").isNotNull())
-    asked = asked.groupBy("address").agg(F.count(F.lit(1)).alias("lookups"))
-    found = geolocate(asked, stored_pieces(spark, root, served)).filter(F.col("status") == FOUND).select("address", "lookups")
+    asked = materialize(asked.groupBy("address").agg(F.count(F.lit(1)).alias("lookups")))
+    found = geolocate(asked, stored_pieces(spark, root, served)).filter(F.col("status") == FOUND)
+    found = materialize(found.select("address", "lookups"))
     again = geolocate(found, stored_pieces(spark, root, new))
     lost = F.sum(F.when(F.col("status") != FOUND, F.col("lookups")).otherwise(0))
     row = again.agg(F.coalesce(F.sum("lookups"), F.lit(0)), F.coalesce(lost, F.lit(0))).first()
