@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.address import has_geoname
 from ..functions.geo import haversine_km
 from ..functions.text import WHITE_SPACE, is_blank
-from ..operators.ranges import containing_ranges, parse_blocks, prefix_lengths
+from ..operators.ranges import containing_ranges, materialize, parse_blocks, prefix_lengths, well_formed_blocks
 from ..session import work_folder
 from ..sources.files import write_curated
 from ..sources.tables import NAME_COLUMNS, on_date, read_blocks, read_places
@@ -108,8 +108,8 @@ def overlap_flags(blocks: DataFrame, group_cols=("snapshot_date",)) -> DataFrame
     found by a prefix equi-join against the distinct ranges.
     """
     group_cols = list(group_cols)
-    b = parse_blocks(blocks).filter(F.col("range_lo").isNotNull())
-    ranges = b.groupBy(*group_cols, "range_lo", "prefix_len").agg(F.count(F.lit(1)).alias("_copies"))
+    b = well_formed_blocks(blocks)
+    ranges = materialize(b.groupBy(*group_cols, "range_lo", "prefix_len").agg(F.count(F.lit(1)).alias("_copies")))
     lengths = prefix_lengths(ranges)
     probe = ranges.select(*group_cols, F.col("range_lo").alias("_child_lo"), F.col("prefix_len").alias("_child_len"))
     hits = containing_ranges(
