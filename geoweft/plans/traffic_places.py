@@ -10,6 +10,7 @@ from ..functions.timeparts import utc_day
 from ..operators.joins import lookup_join
 from ..operators.lookup import FOUND
 from ..operators.places import first_places
+from ..operators.ranges import materialize
 from ..session import work_folder
 from ..sources.tables import DEFAULT_LOCALE, NAME_COLUMNS, on_date, read_blocks, read_places
 from .common import date_or_newest
@@ -92,7 +93,7 @@ def publish_private_traffic(spark: SparkSession, root: str, target: str | None =
     """
     target = target or work_folder(spark, "private_traffic")
     found = geolocated(spark, root, date).filter(F.col("status") == FOUND).withColumn("day", utc_day("event_time"))
-    table = private_traffic(found, least)
+    table = private_traffic(materialize(found.select("day", *NAME_COLUMNS, "request_id", "address")), least)
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
     stored = spark.read.schema(PRIVATE_SCHEMA).parquet(target).filter(F.col("level") != WITHHELD)
     return stored.select("day", "level", *NAME_COLUMNS, "requests", "addresses")
