@@ -28,7 +28,7 @@ def lookups_abroad_of_registrant(spark: SparkSession, root: str, date=None) -> D
     registered = registered.select(F.col("ord").alias("block_ord"), "registered_country_geoname_id", "is_anonymous_proxy")
     registered = lookup_join(registered, countries, ["registered_country_geoname_id"], "inner").drop("registered_country_geoname_id")
     found = geolocated(spark, root, d).filter(F.col("status") == FOUND)
-    found = found.select("request_id", "address", "block_ord", F.col("place_country_iso_code").alias("located_country"))
+    found = materialize(found.select("request_id", "address", "block_ord", F.col("place_country_iso_code").alias("located_country")))
     # A comparison with a null country is null, so those lookups drop out.
     abroad = lookup_join(found, registered, ["block_ord"], "inner").filter(F.col("located_country") != F.col("registered_country"))
     return abroad.groupBy("located_country", "registered_country").agg(
