@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import ipaddress
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from geoweft.operators.ranges import build_block_index, cidr_cover, complement_ranges, containing_ranges, maximal_runs
+from geoweft.operators.ranges import build_block_index, cidr_cover, complement_ranges, containing_ranges, materialize, maximal_runs
 
 D = dt.date(2026, 12, 1)
 SCHEMA = "ord bigint, snapshot_date date, network string, geoname_id bigint, latitude double, longitude double, accuracy_radius int"
@@ -145,3 +147,18 @@ def test_points_under_a_short_prefix_are_not_shuffled_by_it(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before = shuffle_files()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    stored = materialize(counts)
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert sorted(stored.collect()) == sorted(counts.collect())
