@@ -5,7 +5,9 @@ The root names the leftmost pair of lowest rank; merging it changes at most
 three leaves, each updated up the tree in logarithmic time, until no
 mergeable pair is left.  Trees of many words are held as one numpy matrix and
 advance together, one merge per word and step.  A text is split at white
-space and each distinct run is encoded once per task, then looked up.
+space and each distinct run is encoded once per task, then looked up.  Ids of
+many runs lie in one array, so that a text's are gathered without a Python
+object per word.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ import hashlib
 import json
 import os
 import unicodedata
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +55,14 @@ def _hash_tables(keys: np.ndarray) -> list[tuple[np.int64, np.ndarray, np.ndarra
     return tables
 
 
+def _gather(values: np.ndarray, bounds: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of a packed array (entry i is ``values[bounds[i] : bounds[i + 1]]``) as a new one, with its bounds."""
+    first = bounds[entries]
+    lengths = bounds[entries + 1] - first
+    ends = np.append(0, np.cumsum(lengths))
+    return values[np.arange(ends[-1]) + np.repeat(first - ends[:-1], lengths)], ends
+
+
 class WordBpe:
     """The encoder and decoder described by a ``tokenizer.json`` with lower-casing, word-end BPE."""
 
@@ -71,7 +82,9 @@ class WordBpe:
         pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], np.int64)
         self.merged = pairs[:, 2]
         self.tables = _hash_tables(pairs[:, 0] << 17 | pairs[:, 1])
-        self.kept: dict[str, bytes] = {}
+        # Entry n of the packed ids belongs to the n-th run.  Special tokens are kept in upper case, which no other run has.
+        self.kept = {token.upper(): n for n, token in enumerate(self.special)}
+        self.ids, self.bounds = np.array([*self.special.values()], np.uint16), np.arange(len(self.special) + 1)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols, ``NONE`` for pairs that never merge."""
@@ -131,11 +144,12 @@ class WordBpe:
                 tree[root + node] = np.minimum(tree[left], tree[left + 1])
             best = tree[root + 1]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids (16-bit little-endian) of each word, a non-empty piece that never merges with its neighbours."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The packed ids of words, non-empty pieces that never merge with their neighbours, and their bounds."""
         data = [w.encode("utf-8", "surrogatepass") for w in words]
-        lengths = np.array([len(d) for d in data], np.int64)
-        out = [b""] * len(words)
+        raw, lengths = np.frombuffer(b"".join(data), np.uint8), np.array([len(d) for d in data], np.int64)
+        starts = np.append(0, np.cumsum(lengths))
+        order, ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
         size = 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
         for width in np.unique(size).tolist():
             members = np.flatnonzero(size == width)
@@ -144,35 +158,39 @@ class WordBpe:
                 part = members[start : start + step]
                 n = lengths[part]
                 symbols = np.zeros((len(part), width), np.int64)
-                raw = np.frombuffer(b"".join([data[i] for i in part]), np.uint8)
-                symbols[np.arange(width) < n[:, None]] = self.inner[raw]
-                symbols[np.arange(len(part)), n - 1] = self.last[raw[np.cumsum(n) - 1]]
+                own, ends = _gather(raw, starts, part)
+                symbols[np.arange(width) < n[:, None]] = self.inner[own]
+                symbols[np.arange(len(part)), n - 1] = self.last[own[ends[1:] - 1]]
                 alive = self._merge(symbols, n)
-                ids = symbols[alive].astype("<u2").tobytes()
-                ends = (2 * np.cumsum(alive.sum(1))).tolist()
-                for i, a, b in zip(part.tolist(), [0, *ends], ends):
-                    out[i] = ids[a:b]
-        return out
+                order.append(part)
+                ids.append(symbols[alive].astype(np.uint16))
+                counts.append(alive.sum(1))
+        return _gather(np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(counts))), np.argsort(np.concatenate(order)))
 
-    def _learn(self, runs: set[str]) -> None:
-        """Encode runs of visible characters and keep their ids.
+    def _learn(self, runs: list[str]) -> None:
+        """Encode distinct runs of visible characters and keep their ids.
 
         When too many are kept, the later half goes: frequent words come early.
         """
         if len(self.kept) > KEPT_WORDS:
             self.kept = dict(islice(self.kept.items(), KEPT_WORDS // 2))
+            self.bounds = self.bounds[: len(self.kept) + 1]
+            self.ids = self.ids[: self.bounds[-1]]
         new = [r for r in runs if r not in self.kept]
-        pieces = [self.pieces.findall(r) for r in new]
-        words = list({p for ps in pieces for p in ps})
-        ids = dict(zip(words, self.encode_words(words)))
-        self.kept.update(zip(new, [ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for ps in pieces]))
-        self.kept.update((token, np.uint16(i).tobytes()) for token, i in self.special.items())
+        pieces = [(r,) if r.isalpha() else self.pieces.findall(r) for r in new]
+        words: dict[str, int] = {}
+        numbers = [words.setdefault(p, len(words)) for p in chain.from_iterable(pieces)]
+        ids, bounds = _gather(*self.encode_words(list(words)), np.array(numbers, np.int64))
+        ends = bounds[np.cumsum([len(p) for p in pieces], dtype=np.int64)]
+        self.kept.update(zip(new, range(len(self.kept), len(self.kept) + len(new))))
+        self.bounds = np.append(self.bounds, len(self.ids) + ends)
+        self.ids = np.append(self.ids, ids)
 
     def _runs(self, text: str) -> list[str]:
         """The runs between white space of the normalized text; special tokens are runs of their own."""
         if "<|" in text and self.special_split.search(text):
             parts = self.special_split.split(text)
-            return [r for p in parts for r in ([p] if p in self.special else self._runs(p))]
+            return [r for p in parts for r in ([p.upper()] if p in self.special else self._runs(p))]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split() alone
             return [r for r in regex.split(r"\s+", text) if r]
@@ -180,9 +198,15 @@ class WordBpe:
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids (16-bit little-endian) of every text; null counts as empty."""
-        runs = [self._runs(t or "") for t in texts]
-        self._learn(set().union(*runs))
-        return [b"".join(map(self.kept.__getitem__, rs)) for rs in runs]
+        # Arrow finds the distinct runs without an object for each; an empty text is one empty run.
+        runs = pc.split_pattern(pa.array([" ".join(self._runs(t or "")) for t in texts], pa.large_string()), " ")
+        found = runs.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(words)
+        ids, bounds = _gather(self.ids, self.bounds, np.fromiter(map(self.kept.__getitem__, words), np.int64, len(words))[found.indices.to_numpy()])
+        ends = (2 * bounds[runs.offsets.to_numpy()]).tolist()
+        data = ids.astype("<u2").tobytes()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` with a space between each two, special tokens included."""

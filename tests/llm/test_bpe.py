@@ -36,6 +36,16 @@ def test_odd_texts(both):
     _same(both, ODD)
 
 
+def test_lower_cased_text_is_no_special_token(both):
+    _same(both, ["<|ENDOFTEXT|>", "a <|EndOfText|> b<|endoftext|>"])
+
+
+def test_words_are_encoded_right_after_others_were_forgotten(both, monkeypatch):
+    monkeypatch.setattr("geoweft.llm.bpe.KEPT_WORDS", 8)
+    for turn in range(6):
+        _same(both, [" ".join(f"word{n}, again" for n in range(turn, turn + 9)), "<|endoftext|> word1, x", None])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(codec="utf-8", max_codepoint=0x2FFF), max_size=40), max_size=4))
 def test_any_text(both, texts):
